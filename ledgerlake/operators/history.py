@@ -17,7 +17,10 @@ from ledgerlake.operators.quality import RUN
 from ledgerlake.operators.ranking import latest_per_key
 from ledgerlake.specs import ENTITIES, LOAD_TYPES
 
-LATEST_ORDER = ["load_timestamp", "source_file_name", "batch_id"]
+# Newest row first: load time, then file name, then batch; the run id and a
+# fingerprint of the row's text settle the rare remaining ties the same way
+# on every run.
+LATEST_ORDER = ["load_timestamp", "source_file_name", "batch_id", "_run_key", "_row_key"]
 
 # Output columns of each history table and the tagged column each is read from.
 HISTORY_COLUMNS: dict[str, dict[str, str]] = {
@@ -103,10 +106,19 @@ def with_sales_prices(tagged_sales: DataFrame) -> DataFrame:
     })
 
 
+def row_fingerprint(entity: str) -> Column:
+    """MD5 of the row's business and drift text, NULL written as empty."""
+    cols = ENTITIES[entity].all_columns
+    return F.md5(F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in cols]))
+
+
 def admitted_rows(tagged: DataFrame, entity: str) -> DataFrame:
     """This entity's rows that may enter history, typed as history stores them."""
     df = with_sales_prices(tagged) if entity == "sales" else tagged
-    return df.where(admission_filter(entity))
+    return df.where(admission_filter(entity)).withColumns({
+        "_run_key": F.coalesce(F.col(RUN), F.lit("")),
+        "_row_key": row_fingerprint(entity),
+    })
 
 
 def history_values(entity: str) -> dict[str, Column]:
@@ -120,6 +132,7 @@ def history_table(tagged: DataFrame, entity: str) -> DataFrame:
     rows = admitted_rows(tagged, entity).select(
         *[expr.alias(name) for name, expr in values.items()],
         *[F.col(c) for c in LINEAGE_OUT if c not in values],
+        "_run_key", "_row_key",
     )
     value_cols = [c for c in values if c != key] + [c for c in LINEAGE_OUT if c not in values]
     latest = latest_per_key(
