@@ -1,8 +1,10 @@
 """Approximate aggregates for fast dashboards.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Spark's
-percentile sketch; both merge map-side, so no group's rows are ever gathered
-in one task and the shuffle carries only small sketches.
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``): exact
+while a group is small (the sketch keeps a list of hashes) and about 0.8%
+standard error beyond that. Quantiles use Spark's percentile sketch. Both
+merge map-side, so no group's rows are gathered in one task and the shuffle
+carries only small sketches.
 """
 
 from __future__ import annotations
@@ -12,16 +14,20 @@ from pyspark.sql import functions as F
 
 from ledgerlake.specs import DECIMAL_TYPE, MONEY_TYPE
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: 2^14 buckets, about 0.8% standard error.
+HLL_LG_K = 14
+
+
+def approx_distinct(col: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)).cast("bigint")
 # Accuracy of the percentile sketch: rank error at most 1/accuracy of the rows.
 PERCENTILE_ACCURACY = 10_000
 
 
 def approx_daily_customers(fact: DataFrame) -> DataFrame:
     return fact.groupBy("sale_date").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("approx_customers"),
-        F.approx_count_distinct("order_id", DISTINCT_RSD).cast("bigint").alias("approx_orders"),
+        approx_distinct("customer_id").alias("approx_customers"),
+        approx_distinct("order_id").alias("approx_orders"),
     )
 
 
@@ -55,10 +61,10 @@ def top_products(fact: DataFrame, k: int = 20) -> DataFrame:
 def approx_kpi_by_state(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     rows = fact.join(dim_customer.select("customer_sk", F.col("state").alias("customer_state")), ["customer_sk"], "left")
     agg = rows.groupBy("customer_state").agg(
-        F.approx_count_distinct("order_id", DISTINCT_RSD).cast("bigint").alias("total_orders"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("total_customers"),
-        F.approx_count_distinct("product_id", DISTINCT_RSD).cast("bigint").alias("total_products"),
-        F.approx_count_distinct("store_id", DISTINCT_RSD).cast("bigint").alias("total_stores"),
+        approx_distinct("order_id").alias("total_orders"),
+        approx_distinct("customer_id").alias("total_customers"),
+        approx_distinct("product_id").alias("total_products"),
+        approx_distinct("store_id").alias("total_stores"),
         F.sum("sale_amount").alias("_sales"),
     )
     return agg.select(

@@ -135,7 +135,10 @@ def tag_rows(
     """
     rules = tuple(rules if rules is not None else spec.rules)
     raw_columns = list(raw.columns)
-    df = raw.withColumns(typed_columns(spec))
+    # Hash-partition by the business key once: the rank window (by run and
+    # key) and any later aggregation by key reuse this partitioning, so the
+    # rows are shuffled once for both.
+    df = raw.repartition(F.col(spec.key)).withColumns(typed_columns(spec))
     partition = [RUN, spec.key] if per_run else [spec.key]
     df = duplicate_rank(df, partition, rank_order(spec, raw_columns), spec.rank_column)
     if any(r.kind == "fk" for r in rules):

@@ -24,7 +24,9 @@ VERSION_COLUMNS = [
     "order_id", "customer_id", "quantity", "sale_amount", "sale_date",
     "source_file_name", "batch_id", "load_timestamp",
 ]
-VERSION_ORDER = ["load_timestamp", "source_file_name", "batch_id"]
+# Newest first: load time, file name, batch id; the row's remaining values
+# settle rows that repeat an order inside one file, the same way every time.
+VERSION_ORDER = ["load_timestamp", "source_file_name", "batch_id", "customer_id", "quantity", "sale_amount", "sale_date"]
 
 VERSIONS_SCHEMA = (
     "order_id string, customer_id string, quantity string, sale_amount string, sale_date string, "
