@@ -55,6 +55,16 @@ def customers_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quality.customers_quarantine(Warehouse(spark, root).tagged("customers"))
 
 
+def products_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Product rows failing any rule, with reasons."""
+    return quality.products_quarantine(Warehouse(spark, root).tagged("products"))
+
+
+def stores_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Store rows failing any rule, with reasons."""
+    return quality.stores_quarantine(Warehouse(spark, root).tagged("stores"))
+
+
 def failure_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per run, the number of sales rows failing each rule."""
     return quality.failure_summary(Warehouse(spark, root).tagged("sales"), SALES.rules)

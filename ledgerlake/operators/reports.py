@@ -306,3 +306,22 @@ def enforce_assertions(results: DataFrame) -> None:
     bad = results.where(~F.col("passed")).collect()
     if bad:
         raise AssertionsFailed("; ".join(f"{r['check_name']}={r['violations']}" for r in bad))
+
+
+def changed_dates(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
+    """Sale dates whose fact rows differ between two versions of the fact
+    (an order moved to another date changes both its old and new date)."""
+    cols = ["order_id", "sale_date", "customer_id", "product_sk", "store_sk", "quantity",
+            "sale_amount", "discount_amount", "tax_amount"]
+    old = old_fact.select(*cols)
+    new = new_fact.select(*cols)
+    diff = new.subtract(old).unionByName(old.subtract(new))
+    return diff.select("sale_date").distinct()
+
+
+def refresh_rollup(old_rollup: DataFrame, old_fact: DataFrame, new_fact: DataFrame, name: str) -> DataFrame:
+    """The rollup after recomputing only the dates whose fact rows changed."""
+    dates = changed_dates(old_fact, new_fact)
+    kept = old_rollup.join(dates, ["sale_date"], "left_anti")
+    fresh = daily_rollup(new_fact.join(dates, ["sale_date"], "left_semi"), name)
+    return kept.unionByName(fresh.select(*old_rollup.columns))

@@ -131,3 +131,18 @@ def test_approximate_reports_within_bounds(spark, sf001):
     heavy = {r["product_id"] for r in totals.where(F.col("q") > 0.01 * grand).collect()}
     listed = {r["product_id"] for r in top}
     assert len(top) <= 20 and (heavy <= listed or len(heavy) > 20)
+
+
+def test_rollup_refresh_equals_full_recompute(spark, sf001):
+    from ledgerlake.operators import reports
+
+    fact = warehouse_jobs.fact_sales(spark, sf001)
+    fact = spark.createDataFrame(fact.collect(), fact.schema)
+    dates = [r[0] for r in fact.select("sale_date").distinct().orderBy("sale_date").limit(3).collect()]
+    # The earlier version lacks some orders and has one order on another date.
+    old = fact.where(~F.col("sale_date").isin(dates[:2]))
+    moved = fact.where(F.col("sale_date") == dates[2]).limit(1).withColumn("sale_date", F.lit(dates[0]))
+    old = old.join(moved.select("order_id"), "order_id", "left_anti").unionByName(moved)
+    for name in reports.ROLLUPS:
+        refreshed = reports.refresh_rollup(reports.daily_rollup(old, name), old, fact, name)
+        assert _rows(refreshed) == _rows(reports.daily_rollup(fact, name))
