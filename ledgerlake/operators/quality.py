@@ -67,17 +67,18 @@ def with_fk_flags(sales: DataFrame, masters: Mapping[str, DataFrame]) -> DataFra
     broadcasts it when small and splits a hot sales key otherwise.
     """
     out = sales
+    flags = {}
+    drop = []
     for rule in SALES.rules:
         if rule.kind != "fk":
             continue
         spec = ENTITIES[rule.master]
-        hit = f"_hit_{rule.column}"
-        keys = master_keys(masters[rule.master], spec.key).select(
-            F.col("key_value").alias(f"_key_{rule.column}"), F.lit(True).alias(hit)
-        )
-        out = out.join(keys, out[rule.column] == keys[f"_key_{rule.column}"], "left")
-        out = out.withColumn(f"_fk_{rule.column}", F.col(hit).isNull()).drop(hit, f"_key_{rule.column}")
-    return out
+        hit, key = f"_hit_{rule.column}", f"_key_{rule.column}"
+        keys = master_keys(masters[rule.master], spec.key).select(F.col("key_value").alias(key), F.lit(True).alias(hit))
+        out = out.join(keys, F.col(rule.column) == F.col(key), "left")
+        flags[f"_fk_{rule.column}"] = F.col(hit).isNull()
+        drop += [hit, key]
+    return out.withColumns(flags).drop(*drop)
 
 
 def rule_condition(rule: Rule, as_of: dt.date, rank_column: str) -> Column:
@@ -135,12 +136,12 @@ def tag_rows(
     """
     rules = tuple(rules if rules is not None else spec.rules)
     raw_columns = list(raw.columns)
-    # Hash-partition by the business key once: the rank window (by run and
-    # key) and any later aggregation by key reuse this partitioning, so the
-    # rows are shuffled once for both.
-    df = raw.repartition(F.col(spec.key)).withColumns(typed_columns(spec))
     partition = [RUN, spec.key] if per_run else [spec.key]
-    df = duplicate_rank(df, partition, rank_order(spec, raw_columns), spec.rank_column)
+    # Ordinary keys are hash-partitioned by the business key: the rank window
+    # (by run and key) and the later history aggregation by key reuse that
+    # one shuffle. Hot keys take the distributed path instead.
+    df = duplicate_rank(raw, partition, rank_order(spec, raw_columns), spec.rank_column, cluster_by=spec.key)
+    df = df.withColumns(typed_columns(spec))
     if any(r.kind == "fk" for r in rules):
         if masters is None:
             raise ValueError("foreign-key rules need the master raw tables")

@@ -1,9 +1,16 @@
 """Ranking of repeated keys and latest-row selection.
 
 ``duplicate_rank`` numbers the rows sharing a key, newest load first, so only
-rank 1 can be clean. ``latest_per_key`` keeps one row per key with an
-aggregate (``max_by``) instead of a window: the aggregate combines map-side,
-so a key holding a large share of the rows never lands whole in one task.
+rank 1 can be clean. Ordinary keys are ranked with a window. Keys heavy
+enough to overload one task (for example a feed that sends a blank order id
+on a third of its rows) are found from a sample and ranked by a distributed
+row number instead: the hot rows are range-partitioned on the full sort key,
+so one hot key spreads over many tasks, each task numbers its slice, and a
+small per-(key, slice) count table gives every slice its offset.
+
+``latest_per_key`` keeps one row per key with an aggregate (``max_by``)
+instead of a window: the aggregate combines map-side, so a key holding a
+large share of the rows never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -13,25 +20,116 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A group larger than this many rows is ranked by the distributed path.
+HOT_GROUP_ROWS = 2_000_000
+# Fraction of rows sampled to find hot groups; a hot group shows up with about
+# HOT_GROUP_ROWS * SAMPLE_FRACTION sampled rows.
+SAMPLE_FRACTION = 0.001
+# Hot groups are collected to the driver; their number is at most
+# rows / HOT_GROUP_ROWS, and this caps the list (beyond it the window path
+# still gives exact ranks).
+MAX_HOT_GROUPS = 10_000
+
 
 def newest_first(order_columns: Sequence[str]) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in order_columns]
 
 
+def window_rank(df: DataFrame, partition_columns: Sequence[str], order_columns: Sequence[str], out: str) -> DataFrame:
+    window = Window.partitionBy(*partition_columns).orderBy(*newest_first(order_columns))
+    return df.withColumn(out, F.row_number().over(window).cast("bigint"))
+
+
+def distributed_rank(
+    df: DataFrame, partition_columns: Sequence[str], order_columns: Sequence[str], out: str, slices: int
+) -> DataFrame:
+    """Exact row numbers per group without gathering a group in one task."""
+    sort_key = [F.col(c).asc_nulls_first() for c in partition_columns] + newest_first(order_columns)
+    ordered = df.repartitionByRange(slices, *sort_key).sortWithinPartitions(*sort_key)
+    ordered = ordered.withColumns({"_slice": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+    group = [F.col(c) for c in partition_columns]
+    spans = ordered.groupBy(*partition_columns, "_slice").agg(
+        F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    keys = list(partition_columns) + ["_slice"]
+    spans = spans.select(*[F.col(c).alias(f"_s_{c}") for c in keys], "_first_pos", "_offset")
+    cond = None
+    for c in keys:
+        term = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+        cond = term if cond is None else cond & term
+    joined = ordered.join(F.broadcast(spans), cond, "inner")
+    rank = (F.col("_pos") - F.col("_first_pos") + F.col("_offset") + 1).cast("bigint")
+    return joined.select(*[F.col(c) for c in df.columns], rank.alias(out))
+
+
+# Inputs smaller than this many bytes per hot-group row cannot hold a hot
+# group, so the sample pass is skipped for them.
+MIN_BYTES_PER_ROW = 8
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan); no job runs."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def hot_groups(
+    df: DataFrame,
+    partition_columns: Sequence[str],
+    hot_rows: int = HOT_GROUP_ROWS,
+    sample_fraction: float = SAMPLE_FRACTION,
+) -> list[tuple]:
+    """Groups estimated from a sample to hold more than ``hot_rows`` rows."""
+    if estimated_bytes(df) < hot_rows * MIN_BYTES_PER_ROW:
+        return []
+    threshold = max(1, int(hot_rows * sample_fraction))
+    sample = df.select(*partition_columns).sample(fraction=sample_fraction, seed=17)
+    heavy = sample.groupBy(*partition_columns).count().where(F.col("count") >= threshold)
+    rows = heavy.orderBy(F.col("count").desc()).limit(MAX_HOT_GROUPS).collect()
+    return [tuple(r[c] for c in partition_columns) for r in rows]
+
+
 def duplicate_rank(
     df: DataFrame,
     partition_columns: Sequence[str],
     order_columns: Sequence[str],
     out: str,
+    split_hot_groups: bool = True,
+    hot_rows: int = HOT_GROUP_ROWS,
+    sample_fraction: float = SAMPLE_FRACTION,
+    cluster_by: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each group of ``partition_columns``,
     ordered by ``order_columns`` descending with NULLs last.
 
     NULL keys form one group. Rows equal in every order column take
-    consecutive ranks in an arbitrary order.
+    consecutive ranks in an arbitrary order. With ``cluster_by`` (a column of
+    ``partition_columns``) the ordinary rows are hash-partitioned by it, so a
+    later aggregation by that column reuses the window's shuffle; hot groups
+    are never hash-partitioned.
     """
-    window = Window.partitionBy(*partition_columns).orderBy(*newest_first(order_columns))
-    return df.withColumn(out, F.row_number().over(window).cast("bigint"))
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        rows = rows.repartition(F.col(cluster_by)) if cluster_by else rows
+        return window_rank(rows, partition_columns, order_columns, out)
+
+    hot = hot_groups(df, partition_columns, hot_rows, sample_fraction) if split_hot_groups else []
+    if not hot:
+        return ordinary(df)
+    spark = df.sparkSession
+    schema = df.select(*partition_columns).schema
+    hot_df = F.broadcast(spark.createDataFrame(hot, schema).withColumn("_hot", F.lit(True)))
+    cond = None
+    for c in partition_columns:
+        term = df[c].eqNullSafe(hot_df[c])
+        cond = term if cond is None else cond & term
+    marked = df.join(hot_df, cond, "left").select(*[df[c] for c in df.columns], F.coalesce(hot_df["_hot"], F.lit(False)).alias("_hot"))
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cold = ordinary(marked.where(~F.col("_hot")).drop("_hot"))
+    heavy = distributed_rank(marked.where(F.col("_hot")).drop("_hot"), partition_columns, order_columns, out, slices)
+    return cold.unionByName(heavy)
 
 
 def latest_per_key(

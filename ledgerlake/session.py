@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 
 # Settings every ledgerlake job relies on: UTC dates from timestamps, adaptive
 # execution for runtime broadcast / skew-join / partition coalescing, and no UI.
+# Call-site capture for DataFrame errors inspects the Python stack on every
+# column function call; the jobs build large plans, so it is switched off.
 SESSION_DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -55,12 +55,19 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._read: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """The table's DataFrame, read (footers, schema) once per folder handle."""
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
 
     def raw(self, entity: str) -> DataFrame:
-        return read_raw(self.spark, self.root, entity)
+        key = f"raw:{entity}"
+        if key not in self._read:
+            self._read[key] = align_raw(self.table(ENTITIES[entity].raw_table), ENTITIES[entity])
+        return self._read[key]
 
     @cached_property
     def customers_raw(self) -> DataFrame:

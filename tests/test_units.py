@@ -233,3 +233,24 @@ def test_sales_rule_codes_cover_every_rule():
         "INVALID_ORDER_ID", "DUPLICATE_ORDER_ID", "INVALID_QUANTITY", "INVALID_SALE_AMOUNT", "INVALID_SALE_DATE",
         "INVALID_PAYMENT_METHOD", "INVALID_CUSTOMER_FK", "INVALID_PRODUCT_FK", "INVALID_STORE_FK",
     ]
+
+
+def test_hot_group_rank_matches_window(spark):
+    from ledgerlake.operators import ranking
+
+    # Made-up rows: one run where a third of the rows have a NULL order id,
+    # plus ordinary keys repeated a few times, and exact repeated rows.
+    rows = []
+    for i in range(3000):
+        rows.append(("r1", None, f"f{i % 7}", i % 13))
+    for i in range(6000):
+        rows.append(("r1", f"O{i % 2000}", f"f{i % 5}", i % 3))
+    rows += [("r2", None, "f1", 1)] * 50
+    df = spark.createDataFrame(rows, "run string, k string, f string, v int").repartition(6)
+    order = ["f", "v"]
+    plain = ranking.window_rank(df, ["run", "k"], order, "rk")
+    split = ranking.duplicate_rank(df, ["run", "k"], order, "rk", hot_rows=200, sample_fraction=1.0)
+    assert ranking.hot_groups(df, ["run", "k"], 200, 1.0)
+    from collections import Counter
+
+    assert Counter(tuple(r) for r in split.collect()) == Counter(tuple(r) for r in plain.collect())
