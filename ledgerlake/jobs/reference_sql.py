@@ -345,3 +345,180 @@ LATEST_FILE_BATCHES_SQL = """WITH batches AS (
 )
 SELECT r.* REPLACE (CAST(r.load_timestamp AS TIMESTAMP) AS load_timestamp)
 FROM sales_raw r JOIN keep k ON r.source_file_name = k.source_file_name AND r.batch_id = k.batch_id"""
+
+
+def _pct(part: str, whole: str) -> str:
+    """round(100 * part / whole, 4) half away from zero, exactly; 0 when whole is 0."""
+    units = f"((2 * CAST({part} AS HUGEINT) * 1000000 + {whole}) // (2 * {whole}))"
+    return (
+        f"CASE WHEN {whole} > 0 THEN CAST(CAST({units} AS DECIMAL(38,0)) * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(38,9)) "
+        f"ELSE CAST(0 AS DECIMAL(38,9)) END"
+    )
+
+
+_ALL_TAGGED = f"""WITH {_MASTERS}, {_SALES_TAGGED.strip()}"""
+
+CUSTOMER_RULE_TAGS_SQL = f"""{_ALL_TAGGED}
+SELECT customer_id, source_file_name, batch_id, pipeline_run_id, CAST(load_timestamp AS TIMESTAMP) AS load_timestamp,
+  created_date_dt, rn, dq_reason FROM customers_tagged"""
+
+PRODUCT_RULE_TAGS_SQL = f"""{_ALL_TAGGED}
+SELECT product_id, source_file_name, batch_id, pipeline_run_id, CAST(load_timestamp AS TIMESTAMP) AS load_timestamp,
+  price_num, created_date_dt, rn, dq_reason FROM products_tagged"""
+
+STORE_RULE_TAGS_SQL = f"""{_ALL_TAGGED}
+SELECT store_id, source_file_name, batch_id, pipeline_run_id, CAST(load_timestamp AS TIMESTAMP) AS load_timestamp,
+  created_date_dt, rn AS duplicate_rank, dq_reason FROM stores_tagged"""
+
+SALES_QUARANTINE_SQL = f"""WITH {_SALES_TAGGED.strip()}
+SELECT order_id AS sale_id, customer_id, product_id, store_id, quantity_int AS quantity, sale_amount_num AS sale_amount,
+  sale_date_dt AS sale_date, regexp_replace(dq_reason, '\\|$', '') AS quarantine_reason, 'sales_raw' AS source_table,
+  sale_date_dt AS load_date, source_file_name, batch_id, pipeline_run_id, CAST(load_timestamp AS TIMESTAMP) AS load_timestamp
+FROM sales_tagged WHERE dq_reason <> ''"""
+
+CUSTOMER_QUARANTINE_SQL = f"""{_ALL_TAGGED}
+SELECT customer_id, customer_name, email, CAST(NULL AS VARCHAR) AS phone, city,
+  regexp_replace(dq_reason, '\\|$', '') AS quarantine_reason, 'customers_raw' AS source_table,
+  created_date_dt AS load_date, pipeline_run_id
+FROM customers_tagged WHERE dq_reason <> ''"""
+
+
+def _source_rules(source: str, tagged: str) -> str:
+    """Per run and active threshold of ``source``: counts, percentage, status."""
+    return f"""
+{source}_totals AS (
+  SELECT pipeline_run_id, count(*) AS total_records, max(source_file_name) AS source_file_name,
+    count(*) FILTER (WHERE dq_reason <> '') AS invalid_records
+  FROM {tagged} GROUP BY pipeline_run_id
+),
+{source}_codes AS (
+  SELECT pipeline_run_id, reason, count(*) AS n
+  FROM (SELECT pipeline_run_id, unnest(string_split(dq_reason, '|')) AS reason FROM {tagged})
+  WHERE reason <> '' GROUP BY pipeline_run_id, reason
+),
+{source}_limits AS (
+  SELECT rule_name, arg_max_null(severity, updated_at) AS severity,
+    arg_max_null(warning_percentage, updated_at) AS warning_percentage,
+    arg_max_null(failure_percentage, updated_at) AS failure_percentage,
+    arg_max_null(max_failed_records, updated_at) AS max_failed_records
+  FROM dq_rule_thresholds WHERE active_flag AND source_name = '{source}' GROUP BY rule_name
+),
+{source}_rules AS (
+  SELECT t.pipeline_run_id, l.rule_name, t.source_file_name, l.severity, t.total_records,
+    coalesce(c.n, 0) AS failed_records, {_pct('coalesce(c.n, 0)', 't.total_records')} AS failed_percentage,
+    l.warning_percentage, l.failure_percentage, l.max_failed_records
+  FROM {source}_totals t CROSS JOIN {source}_limits l
+  LEFT JOIN {source}_codes c ON c.pipeline_run_id IS NOT DISTINCT FROM t.pipeline_run_id AND c.reason = l.rule_name
+),
+{source}_status AS (
+  SELECT *, CASE
+      WHEN total_records = 0 OR (max_failed_records IS NOT NULL AND failed_records > max_failed_records)
+        OR failed_percentage > failure_percentage THEN 'FAIL'
+      WHEN failed_percentage > warning_percentage THEN 'PASS_WITH_QUARANTINE'
+      ELSE 'PASS' END AS dq_status
+  FROM {source}_rules
+),
+{source}_summary AS (
+  SELECT t.pipeline_run_id, '{source}' AS source_name, t.total_records, t.total_records - t.invalid_records AS valid_records,
+    t.invalid_records, {_pct('t.invalid_records', 't.total_records')} AS invalid_percentage,
+    count(s.rule_name) FILTER (WHERE s.dq_status = 'PASS') AS passed_rule_count,
+    count(s.rule_name) FILTER (WHERE s.dq_status = 'PASS_WITH_QUARANTINE') AS warning_rule_count,
+    count(s.rule_name) FILTER (WHERE s.dq_status = 'FAIL') AS failed_rule_count
+  FROM {source}_totals t LEFT JOIN {source}_status s ON s.pipeline_run_id IS NOT DISTINCT FROM t.pipeline_run_id
+  GROUP BY t.pipeline_run_id, t.total_records, t.invalid_records
+)"""
+
+
+_SUMMARIES = ",".join(_source_rules(s, f"{s}_tagged") for s in ("customers", "products", "stores", "sales"))
+
+_ALL_SUMMARIES = f"""{_ALL_TAGGED}, {_SUMMARIES.strip()},
+summaries AS (
+  SELECT *, CASE WHEN total_records = 0 OR failed_rule_count > 0 THEN 'FAIL'
+    WHEN warning_rule_count > 0 THEN 'PASS_WITH_QUARANTINE' ELSE 'PASS' END AS batch_status
+  FROM (SELECT * FROM customers_summary UNION ALL SELECT * FROM products_summary
+        UNION ALL SELECT * FROM stores_summary UNION ALL SELECT * FROM sales_summary)
+)"""
+
+SALES_RULE_RESULTS_SQL = f"""{_ALL_TAGGED}, {_source_rules('sales', 'sales_tagged').strip()}
+SELECT pipeline_run_id, rule_name, source_file_name, severity, total_records, failed_records, failed_percentage, dq_status
+FROM sales_status"""
+
+BATCH_SUMMARY_SQL = f"""{_ALL_SUMMARIES}
+SELECT * FROM summaries"""
+
+RUN_GATE_SQL = f"""{_ALL_SUMMARIES},
+runs AS (
+  SELECT DISTINCT pipeline_run_id FROM (
+    SELECT pipeline_run_id FROM customers_raw UNION ALL SELECT pipeline_run_id FROM products_raw
+    UNION ALL SELECT pipeline_run_id FROM stores_raw UNION ALL SELECT pipeline_run_id FROM sales_raw)
+)
+SELECT r.pipeline_run_id, count(DISTINCT s.source_name) AS sources_present,
+  count(s.source_name) FILTER (WHERE s.batch_status = 'FAIL') AS failed_sources,
+  count(DISTINCT s.source_name) = 4 AND count(s.source_name) FILTER (WHERE s.batch_status = 'FAIL') = 0 AS passed
+FROM runs r LEFT JOIN summaries s ON s.pipeline_run_id IS NOT DISTINCT FROM r.pipeline_run_id
+GROUP BY r.pipeline_run_id"""
+
+PRODUCT_DIMENSION_SQL = f"""WITH {_MASTERS}
+SELECT {_sk('product_id')} AS product_sk, product_id, product_name, category, brand, price, created_date
+FROM products_history"""
+
+_DETAIL = f"""{_FACT},
+detail AS (
+  SELECT f.sales_sk, f.order_id, f.sale_date, f.customer_sk, c.customer_id, c.customer_name, c.email AS customer_email,
+    c.city AS customer_city, c.state AS customer_state, f.product_sk, p.product_id, p.product_name,
+    p.category AS product_category, p.brand AS product_brand, p.price AS product_price, f.store_sk, s.store_id,
+    s.store_name, s.city AS store_city, s.state AS store_state, s.region AS store_region, f.quantity, f.unit_price,
+    f.discount_amount, f.tax_amount, f.sale_amount, f.payment_method, f.coupon_code, f.sale_channel
+  FROM fact f
+  LEFT JOIN customers_history c ON f.customer_id = c.customer_id
+  LEFT JOIN products_history p ON f.product_id = p.product_id
+  LEFT JOIN stores_history s ON f.store_id = s.store_id
+)"""
+
+SALES_DETAIL_SQL = f"""{_DETAIL}
+SELECT * FROM detail"""
+
+STORE_KPIS_SQL = f"""{_DETAIL}
+SELECT store_id, store_name, store_city, store_state, store_region,
+  {_KPIS.replace("count(DISTINCT store_id) AS total_stores,", "")}
+FROM detail GROUP BY store_id, store_name, store_city, store_state, store_region"""
+
+CATEGORY_KPIS_SQL = f"""{_DETAIL}
+SELECT product_category, {_KPIS} FROM detail GROUP BY product_category"""
+
+DAILY_PRODUCT_ROLLUP_SQL = f"""{_FACT}
+SELECT sale_date, product_sk, count(*) AS total_orders, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+  CAST(sum(sale_amount) AS DECIMAL(38,9)) AS total_sales_amount,
+  CAST(sum(discount_amount) AS DECIMAL(38,9)) AS total_discount_amount,
+  CAST(sum(tax_amount) AS DECIMAL(38,9)) AS total_tax_amount
+FROM fact GROUP BY sale_date, product_sk"""
+
+DAILY_CUSTOMER_ROLLUP_SQL = f"""{_FACT}
+SELECT sale_date, customer_id, count(*) AS total_orders, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+  CAST(sum(sale_amount) AS DECIMAL(38,9)) AS total_sales_amount
+FROM fact GROUP BY sale_date, customer_id"""
+
+DAILY_STORE_ENRICHED_SQL = f"""{_FACT}
+SELECT f.sale_date, s.store_id, s.store_name, s.city, s.state, s.region, count(*) AS total_orders,
+  CAST(sum(f.quantity) AS BIGINT) AS total_quantity, CAST(sum(f.sale_amount) AS DECIMAL(38,9)) AS total_sales_amount
+FROM fact f LEFT JOIN stores_history s ON f.store_id = s.store_id
+GROUP BY f.sale_date, f.store_sk, s.store_id, s.store_name, s.city, s.state, s.region"""
+
+PENDING_FILES_SQL = """SELECT l.file_uri, l.file_name, count(p.file_uri) AS attempts,
+  arg_max_null(p.status, p.processed_timestamp) AS last_status
+FROM landing_files l LEFT JOIN processed_files p ON p.file_uri = l.file_uri
+WHERE l.file_name <> '' AND lower(l.file_name) LIKE '%.csv'
+GROUP BY l.file_uri, l.file_name
+HAVING count(p.file_uri) FILTER (WHERE p.status = 'SUCCESS') = 0"""
+
+DRIFT_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(min(load_timestamp) FILTER (WHERE {c} IS NOT NULL) AS TIMESTAMP) AS first_seen_at, "
+    f"count({c}) AS filled_rows, count(*) AS total_rows FROM {t}"
+    for t, cols in (
+        ("customers_raw", ("loyalty_tier", "customer_segment")),
+        ("products_raw", ("supplier_id", "product_status")),
+        ("stores_raw", ("store_type", "manager_name")),
+        ("sales_raw", ("coupon_code", "sale_channel", "delivery_type")),
+    )
+    for c in cols
+)
