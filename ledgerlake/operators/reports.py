@@ -23,8 +23,12 @@ def money(c: Column) -> Column:
 
 
 def kpi_aggregates(include_stores: bool = True) -> list[Column]:
+    """The KPI aggregates over fact rows (or fact rows joined 1:1 to a
+    dimension). The fact holds one row per order id, so distinct orders are
+    counted as rows; only customers, products and stores need distinct
+    counting, which Spark plans as one expanded aggregation."""
     aggs = [
-        F.count_distinct("order_id").alias("total_orders"),
+        F.count("order_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
         F.count_distinct("product_id").alias("total_products"),
     ]
@@ -175,7 +179,7 @@ def payment_method_summary(fact: DataFrame) -> DataFrame:
 
 def sales_summary_secure(fact: DataFrame) -> DataFrame:
     agg = fact.groupBy("sale_date", "payment_method").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        F.count("order_id").alias("total_orders"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("sale_amount").alias("_sales"),
         F.avg("sale_amount").alias("_avg"),
@@ -189,7 +193,7 @@ def sales_summary_secure(fact: DataFrame) -> DataFrame:
 
 def sales_summary_by_channel(fact: DataFrame) -> DataFrame:
     agg = fact.groupBy("sale_date", "sale_channel", "payment_method").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        F.count("order_id").alias("total_orders"),
         F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
         F.sum("sale_amount").alias("_sales"),
     )

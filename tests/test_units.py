@@ -254,3 +254,34 @@ def test_hot_group_rank_matches_window(spark):
     from collections import Counter
 
     assert Counter(tuple(r) for r in split.collect()) == Counter(tuple(r) for r in plain.collect())
+
+
+def test_landing_folder_round_trip(spark):
+    import os
+    import tempfile
+
+    from ledgerlake.sources.landing import read_landing_folder
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    # Made-up drop: a good file, a zero-byte file, a header-only file and a long row.
+    files = {
+        "sales_delta_20260503.csv": f"{SALES_HEADER}\r\n{SALES_ROW}\r\n",
+        "customers_delta_20260501.csv": "",
+        "customers_delta_20260502.csv": f"{CUST_HEADER}\n",
+        "customers_delta_20260509.csv": f"{CUST_HEADER}\n{CUST_ROW}\n{CUST_ROW},extra\n",
+    }
+    for name, text_ in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text_)
+    from_folder = read_landing_folder(spark, folder)
+    from_table = _landing(spark, list(files.items()))
+
+    def outcome(df):
+        return {
+            r["file_name"]: (r["status"], tuple(r["error_codes"]), r["row_count"])
+            for r in intake.file_validation(df).collect()
+        }
+
+    assert outcome(from_folder) == outcome(from_table)
+    sizes = {r["file_name"]: r["byte_size"] for r in from_folder.collect()}
+    assert sizes == {name: len(t.encode()) for name, t in files.items()}
