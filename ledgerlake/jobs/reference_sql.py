@@ -522,3 +522,137 @@ DRIFT_COLUMNS_SQL = " UNION ALL ".join(
     )
     for c in cols
 )
+
+
+def _mask_name(x: str) -> str:
+    return f"CASE WHEN {_blank(x)} THEN NULL ELSE substr({x}, 1, 1) || '***' END"
+
+
+def _mask_email(x: str) -> str:
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL WHEN strpos({x}, '@') = 0 THEN 'INVALID_EMAIL' "
+        f"ELSE regexp_replace({x}, '^(.).*(@[^@]*)$', '\\1***\\2', 's') END"
+    )
+
+
+CUSTOMER_MASKED_SQL = f"""WITH {_MASTERS}
+SELECT {_sk('customer_id')} AS customer_sk, customer_id, {_mask_name('customer_name')} AS customer_name_masked,
+  {_mask_email('email')} AS email_masked, city, state, created_date
+FROM customers_history"""
+
+SECURE_DETAIL_SQL = f"""{_DETAIL}
+SELECT order_id, sale_date, customer_id, {_mask_name('customer_name')} AS customer_name,
+  {_mask_email('customer_email')} AS customer_email, customer_city, customer_state, product_id, product_name,
+  product_category, product_brand, store_id, store_name, store_city, store_state, store_region, quantity, unit_price,
+  discount_amount, tax_amount, sale_amount, payment_method
+FROM detail"""
+
+SECURE_DAILY_TOTALS_SQL = f"""{_FACT}
+SELECT sale_date, payment_method, count(DISTINCT order_id) AS total_orders, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+  CAST(round(sum(sale_amount), 2) AS DECIMAL(38,2)) AS total_sales_amount,
+  {_per('sum(sale_amount)', 'count(*)')} AS average_order_value
+FROM fact GROUP BY sale_date, payment_method"""
+
+DAILY_STORE_ROLLUP_SQL = f"""{_FACT}
+SELECT sale_date, store_sk, count(*) AS total_orders, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+  CAST(sum(sale_amount) AS DECIMAL(38,9)) AS total_sales_amount,
+  CAST(sum(discount_amount) AS DECIMAL(38,9)) AS total_discount_amount,
+  CAST(sum(tax_amount) AS DECIMAL(38,9)) AS total_tax_amount
+FROM fact GROUP BY sale_date, store_sk"""
+
+DAILY_PRODUCT_ENRICHED_SQL = f"""{_FACT}
+SELECT f.sale_date, p.product_id, p.product_name, p.category, p.brand, count(*) AS total_orders,
+  CAST(sum(f.quantity) AS BIGINT) AS total_quantity, CAST(sum(f.sale_amount) AS DECIMAL(38,9)) AS total_sales_amount
+FROM fact f LEFT JOIN products_history p ON f.product_id = p.product_id
+GROUP BY f.sale_date, f.product_sk, p.product_id, p.product_name, p.category, p.brand"""
+
+STAR_ROW_COUNTS_SQL = f"""{_FACT}
+SELECT 'dim_customer' AS table_name, count(*) AS row_count FROM customers_history
+UNION ALL SELECT 'dim_product', count(*) FROM products_history
+UNION ALL SELECT 'dim_store', count(*) FROM stores_history
+UNION ALL SELECT 'fact_sales', count(*) FROM fact"""
+
+STAR_CHECKS_SQL = f"""{_FACT},
+counts AS (
+  SELECT (SELECT count(*) FROM customers_history) AS c, (SELECT count(*) FROM products_history) AS p,
+    (SELECT count(*) FROM stores_history) AS s, (SELECT count(*) FROM fact) AS f,
+    (SELECT count(*) FROM fact WHERE customer_sk IS NULL OR product_sk IS NULL OR store_sk IS NULL) AS null_sk,
+    (SELECT count(*) FROM fact WHERE quantity <= 0 OR sale_amount <= 0 OR sale_date IS NULL) AS bad,
+    (SELECT count(*) FROM (SELECT order_id FROM fact GROUP BY order_id HAVING count(*) > 1)) AS dup
+),
+checks AS (
+  SELECT 'DIM_CUSTOMER_NOT_EMPTY' AS check_name, CAST(CASE WHEN c = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations FROM counts
+  UNION ALL SELECT 'DIM_PRODUCT_NOT_EMPTY', CASE WHEN p = 0 THEN 1 ELSE 0 END FROM counts
+  UNION ALL SELECT 'DIM_STORE_NOT_EMPTY', CASE WHEN s = 0 THEN 1 ELSE 0 END FROM counts
+  UNION ALL SELECT 'FACT_NOT_EMPTY', CASE WHEN f = 0 THEN 1 ELSE 0 END FROM counts
+  UNION ALL SELECT 'NULL_DIMENSION_SK', null_sk FROM counts
+  UNION ALL SELECT 'BAD_MEASURES', bad FROM counts
+  UNION ALL SELECT 'DUPLICATE_ORDER_ID', dup FROM counts
+)
+SELECT check_name, violations, violations = 0 AS passed FROM checks"""
+
+SALES_RANKS_SQL = f"""WITH {_SALES_TAGGED.strip()}
+SELECT order_id, pipeline_run_id, source_file_name, CAST(load_timestamp AS TIMESTAMP) AS load_timestamp, duplicate_rank
+FROM sales"""
+
+_CUSTOMER_CHECK_TYPES = (
+    ("NULL_OR_BLANK_CUSTOMER_ID", "NULL_CHECK"), ("DUPLICATE_CUSTOMER_ID", "DUPLICATE_CHECK"),
+    ("NULL_OR_BLANK_CUSTOMER_NAME", "MANDATORY_CHECK"), ("NULL_OR_BLANK_EMAIL", "MANDATORY_CHECK"),
+    ("INVALID_EMAIL_FORMAT", "FORMAT_CHECK"), ("NULL_OR_BLANK_CITY", "MANDATORY_CHECK"),
+    ("NULL_OR_BLANK_STATE", "MANDATORY_CHECK"), ("INVALID_CREATED_DATE", "DATE_CHECK"),
+    ("FUTURE_CREATED_DATE", "DATE_CHECK"), ("NULL_OR_BLANK_LOAD_TYPE", "NULL_CHECK"),
+    ("INVALID_LOAD_TYPE", "DOMAIN_CHECK"), ("NULL_SOURCE_FILE_NAME", "METADATA_CHECK"),
+    ("NULL_BATCH_ID", "METADATA_CHECK"), ("NULL_LOAD_TIMESTAMP", "METADATA_CHECK"),
+)
+
+CUSTOMER_CHECKS_SQL = f"""{_ALL_TAGGED},
+checks(check_name, check_type) AS (VALUES {", ".join(f"('{c}', '{t}')" for c, t in _CUSTOMER_CHECK_TYPES)}),
+totals AS (SELECT pipeline_run_id, count(*) AS total_record_count FROM customers_tagged GROUP BY pipeline_run_id),
+codes AS (
+  SELECT pipeline_run_id, reason, count(*) AS n
+  FROM (SELECT pipeline_run_id, unnest(string_split(dq_reason, '|')) AS reason FROM customers_tagged)
+  WHERE reason <> '' GROUP BY pipeline_run_id, reason
+)
+SELECT t.pipeline_run_id, k.check_name, k.check_type,
+  CASE WHEN coalesce(c.n, 0) > 0 THEN 'FAILED' ELSE 'PASSED' END AS status,
+  coalesce(c.n, 0) AS failed_record_count, t.total_record_count
+FROM totals t CROSS JOIN checks k
+LEFT JOIN codes c ON c.pipeline_run_id IS NOT DISTINCT FROM t.pipeline_run_id AND c.reason = k.check_name"""
+
+QUALITY_TREND_SQL = f"""{_ALL_TAGGED},
+tagged AS (
+  SELECT 'customers' AS source_name, load_timestamp, dq_reason FROM customers_tagged
+  UNION ALL SELECT 'products', load_timestamp, dq_reason FROM products_tagged
+  UNION ALL SELECT 'stores', load_timestamp, dq_reason FROM stores_tagged
+  UNION ALL SELECT 'sales', load_timestamp, dq_reason FROM sales_tagged
+),
+days AS (
+  SELECT source_name, CAST(load_timestamp AS DATE) AS load_day, count(*) AS total_records,
+    count(*) FILTER (WHERE dq_reason <> '') AS invalid_records
+  FROM tagged GROUP BY 1, 2
+)
+SELECT source_name, load_day, total_records, invalid_records, {_pct('invalid_records', 'total_records')} AS invalid_percentage
+FROM days"""
+
+LEGACY_SALES_TAGS_SQL = f"""WITH {_SALES_TAGGED.strip()},
+legacy AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY order_id
+      ORDER BY load_timestamp DESC NULLS LAST, source_file_name DESC NULLS LAST,
+        customer_id DESC NULLS LAST, product_id DESC NULLS LAST, store_id DESC NULLS LAST,
+        quantity DESC NULLS LAST, unit_price DESC NULLS LAST, discount_amount DESC NULLS LAST,
+        tax_amount DESC NULLS LAST, sale_amount DESC NULLS LAST, sale_date DESC NULLS LAST,
+        payment_method DESC NULLS LAST, load_type DESC NULLS LAST, coupon_code DESC NULLS LAST,
+        sale_channel DESC NULLS LAST, delivery_type DESC NULLS LAST, batch_id DESC NULLS LAST
+    ) AS legacy_rank
+  FROM sales_flags
+)
+SELECT order_id, source_file_name, batch_id, CAST(load_timestamp AS TIMESTAMP) AS load_timestamp,
+  legacy_rank AS duplicate_rank,
+  CASE WHEN legacy_rank > 1 THEN 'DUPLICATE_ORDER_ID|' ELSE '' END
+  || CASE WHEN quantity_int IS NULL OR quantity_int <= 0 THEN 'INVALID_QUANTITY|' ELSE '' END
+  || CASE WHEN sale_amount_num IS NULL OR sale_amount_num <= 0 THEN 'INVALID_SALE_AMOUNT|' ELSE '' END
+  || CASE WHEN bad_customer THEN 'INVALID_CUSTOMER_FK|' ELSE '' END
+  || CASE WHEN bad_product THEN 'INVALID_PRODUCT_FK|' ELSE '' END
+  || CASE WHEN bad_store THEN 'INVALID_STORE_FK|' ELSE '' END AS dq_reason
+FROM legacy"""
