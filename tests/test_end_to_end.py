@@ -146,3 +146,17 @@ def test_rollup_refresh_equals_full_recompute(spark, sf001):
     for name in reports.ROLLUPS:
         refreshed = reports.refresh_rollup(reports.daily_rollup(old, name), old, fact, name)
         assert _rows(refreshed) == _rows(reports.daily_rollup(fact, name))
+
+
+def test_nightly_run_keeps_every_source_slice(spark, sf0001):
+    warehouse = tempfile.mkdtemp(prefix="warehouse-")
+    run = NightlyRun(spark, sf0001, warehouse, "run-slices", dt.datetime(2026, 5, 1, 2, 0), dt.date(2026, 5, 1))
+    run.execute(stop_after="quality")
+    rules = spark.read.parquet(os.path.join(warehouse, "dq_rule_results"))
+    summaries = spark.read.parquet(os.path.join(warehouse, "dq_batch_summary"))
+    summarised = {r[0] for r in summaries.select("source_name").distinct().collect()}
+    assert len(summarised) >= 2
+    assert {r[0] for r in rules.select("source_name").distinct().collect()} == summarised
+    run_again = NightlyRun(spark, sf0001, warehouse, "run-slices", dt.datetime(2026, 5, 1, 2, 0), dt.date(2026, 5, 1))
+    run_again.execute(stop_after="quality")
+    assert spark.read.parquet(os.path.join(warehouse, "dq_batch_summary")).count() == summaries.count()
