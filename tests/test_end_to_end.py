@@ -160,3 +160,27 @@ def test_nightly_run_keeps_every_source_slice(spark, sf0001):
     run_again = NightlyRun(spark, sf0001, warehouse, "run-slices", dt.datetime(2026, 5, 1, 2, 0), dt.date(2026, 5, 1))
     run_again.execute(stop_after="quality")
     assert spark.read.parquet(os.path.join(warehouse, "dq_batch_summary")).count() == summaries.count()
+
+
+def test_loader_stream_equals_batch_loader(spark, sf001):
+    from ledgerlake.jobs import intake_jobs, stream_jobs
+
+    streamed = _rows(stream_jobs.raw_load_stream(spark, sf001))
+    batch = _rows(intake_jobs.raw_load(spark, sf001))
+    assert streamed == batch
+
+
+def test_sale_amount_quantiles_within_rank_tolerance(spark, sf001):
+    fact = warehouse_jobs.fact_sales(spark, sf001)
+    amounts = {}
+    for r in fact.select("store_id", "sale_amount").collect():
+        amounts.setdefault(r[0], []).append(r[1])
+    for r in warehouse_jobs.sale_amount_quantiles(spark, sf001).collect():
+        values = sorted(amounts[r["store_id"]])
+        n = len(values)
+        assert r["rows"] == n
+        for q, got in ((0.5, r["p50"]), (0.95, r["p95"])):
+            low = sum(1 for v in values if v < got)
+            high = sum(1 for v in values if v <= got)
+            target = q * n
+            assert low - 0.01 * n <= target <= high + 0.01 * n
