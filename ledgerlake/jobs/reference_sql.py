@@ -656,3 +656,125 @@ SELECT order_id, source_file_name, batch_id, CAST(load_timestamp AS TIMESTAMP) A
   || CASE WHEN bad_product THEN 'INVALID_PRODUCT_FK|' ELSE '' END
   || CASE WHEN bad_store THEN 'INVALID_STORE_FK|' ELSE '' END AS dq_reason
 FROM legacy"""
+
+
+def _entity_list(kind: str, col: str) -> str:
+    """CASE mapping an entity name to its mandatory or drift column list."""
+    lists = {
+        "mandatory": {
+            "customers": ["customer_id", "customer_name", "email", "city", "state", "created_date", "load_type"],
+            "products": ["product_id", "product_name", "category", "brand", "price", "created_date", "load_type"],
+            "stores": ["store_id", "store_name", "city", "state", "region", "created_date", "load_type"],
+            "sales": ["order_id", "customer_id", "product_id", "store_id", "quantity", "unit_price", "discount_amount",
+                      "tax_amount", "sale_amount", "sale_date", "payment_method", "load_type"],
+        },
+        "drift": {
+            "customers": ["loyalty_tier", "customer_segment"],
+            "products": ["supplier_id", "product_status"],
+            "stores": ["store_type", "manager_name"],
+            "sales": ["coupon_code", "sale_channel", "delivery_type"],
+        },
+    }[kind]
+    whens = " ".join(
+        f"WHEN {col} = '{e}' THEN [{', '.join(repr(c) for c in cols)}]" for e, cols in lists.items()
+    )
+    return f"CASE {whens} ELSE CAST([] AS VARCHAR[]) END"
+
+
+_NAME_RE = "'^(customers|products|stores|sales)_(full|delta)_(\\d{8})\\.csv$'"
+_FIELD_RE = "'(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)'"
+
+_FILES = f"""files AS (
+  SELECT file_uri, file_name, content,
+    coalesce(regexp_matches(file_name, {_NAME_RE}, 'i'), false) AS pattern_ok,
+    lower(split_part(file_name, '_', 1)) AS prefix,
+    list_transform(string_split(regexp_replace(split_part(content, chr(10), 1), '\\r$', ''), ','),
+      lambda x: lower({_trim('x')})) AS header,
+    list_filter(list_transform(string_split(content, chr(10))[2:], lambda l: regexp_replace(l, '\\r$', '')),
+      lambda l: l <> '') AS data
+  FROM landing_files
+),
+facts AS (
+  SELECT *,
+    CASE WHEN pattern_ok THEN lower(regexp_extract(file_name, {_NAME_RE}, 1, 'i')) END AS entity,
+    CASE WHEN pattern_ok THEN upper(regexp_extract(file_name, {_NAME_RE}, 2, 'i')) END AS load_type,
+    CASE WHEN pattern_ok THEN CAST(try_strptime(regexp_extract(file_name, {_NAME_RE}, 3, 'i'), '%Y%m%d') AS DATE) END AS load_date,
+    content = '' AS empty,
+    len(list_filter(data, lambda l: len(regexp_extract_all(l, {_FIELD_RE}, 1)) > len(header))) > 0 AS long_row,
+    len(list_distinct(header)) < len(header) AS has_dup,
+    len(list_filter(header, lambda x: NOT regexp_matches(x, '^[A-Za-z_][A-Za-z0-9_]*$'))) > 0 AS bad_name
+  FROM files
+)"""
+
+
+def _missing(entity_col: str) -> str:
+    return f"list_filter({_entity_list('mandatory', entity_col)}, lambda m: NOT list_contains(header, m))"
+
+
+FILE_CHECKS_SQL = f"""WITH {_FILES}
+SELECT file_uri, entity, load_type, load_date,
+  CASE WHEN pattern_ok AND NOT (empty OR long_row) THEN CAST(len(data) AS BIGINT) END AS row_count,
+  CASE WHEN pattern_ok AND NOT (empty OR long_row) THEN CAST(len(header) AS BIGINT) END AS column_count,
+  CASE WHEN len(errors) = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
+  errors AS error_codes,
+  CASE WHEN pattern_ok AND NOT (empty OR long_row) THEN list_concat(
+      CASE WHEN len(list_filter(header, lambda x: list_contains({_entity_list('drift', 'entity')}, x))) > 0
+        THEN ['ALLOWED_SCHEMA_DRIFT_COLUMNS'] ELSE CAST([] AS VARCHAR[]) END,
+      CASE WHEN len(list_filter(header, lambda x: NOT list_contains({_entity_list('mandatory', 'entity')}, x)
+                                 AND NOT list_contains({_entity_list('drift', 'entity')}, x))) > 0
+        THEN ['UNEXPECTED_EXTRA_COLUMNS'] ELSE CAST([] AS VARCHAR[]) END)
+    ELSE CAST([] AS VARCHAR[]) END AS warning_codes
+FROM (
+  SELECT *, CASE WHEN NOT pattern_ok THEN ['INVALID_FILE_NAME_PATTERN'] ELSE list_concat(
+      CASE WHEN load_date IS NULL THEN ['INVALID_LOAD_DATE'] ELSE CAST([] AS VARCHAR[]) END,
+      CASE WHEN empty OR long_row THEN ['FILE_READ_ERROR'] ELSE list_concat(
+        CASE WHEN has_dup THEN ['DUPLICATE_COLUMNS'] ELSE CAST([] AS VARCHAR[]) END,
+        CASE WHEN len({_missing('entity')}) > 0 THEN ['MISSING_MANDATORY_COLUMNS'] ELSE CAST([] AS VARCHAR[]) END,
+        CASE WHEN len(data) = 0 THEN ['EMPTY_DATAFRAME', 'ROW_COUNT_LESS_THAN_1'] ELSE CAST([] AS VARCHAR[]) END)
+      END) END AS errors
+  FROM facts
+)"""
+
+_LOADER = f"""WITH {_FILES},
+done AS (SELECT DISTINCT file_uri FROM processed_files WHERE status = 'SUCCESS'),
+outcome AS (
+  SELECT f.file_uri, f.prefix AS source_name,
+    CASE WHEN f.prefix NOT IN ('customers', 'products', 'stores', 'sales') OR d.file_uri IS NOT NULL THEN 'SKIPPED'
+      WHEN f.empty THEN 'FAILED'
+      WHEN f.has_dup OR f.bad_name OR len({_missing('f.prefix')}) > 0 THEN 'REJECTED'
+      WHEN f.long_row THEN 'FAILED'
+      ELSE 'SUCCESS' END AS status,
+    len(f.data) AS data_rows
+  FROM facts f LEFT JOIN done d ON d.file_uri = f.file_uri
+  WHERE f.file_name <> '' AND lower(f.file_name) LIKE '%.csv'
+)"""
+
+LOADER_OUTCOME_SQL = f"""{_LOADER}
+SELECT file_uri, source_name, status, CASE WHEN status = 'SUCCESS' THEN CAST(data_rows AS BIGINT) END AS rows_loaded
+FROM outcome"""
+
+LOADER_TOTALS_SQL = f"""{_LOADER},
+statuses(status) AS (VALUES ('SUCCESS'), ('FAILED'), ('REJECTED'), ('SKIPPED'))
+SELECT s.status, count(o.file_uri) AS files,
+  CAST(coalesce(sum(CASE WHEN o.status = 'SUCCESS' THEN o.data_rows END), 0) AS BIGINT) AS rows_loaded
+FROM statuses s LEFT JOIN outcome o ON o.status = s.status GROUP BY s.status"""
+
+REGISTRY_VERDICT_SQL = f"""WITH {_FILES}
+SELECT file_uri, prefix AS source_name, result,
+  CASE WHEN result = 'OK' THEN list_filter(header, lambda x: NOT list_contains({_entity_list('mandatory', 'prefix')}, x)) END AS new_columns
+FROM (
+  SELECT *, CASE WHEN prefix NOT IN ('customers', 'products', 'stores', 'sales') THEN 'UNKNOWN_SOURCE'
+      WHEN has_dup THEN 'DUPLICATE_COLUMNS' WHEN bad_name THEN 'INVALID_COLUMN_NAME'
+      WHEN len({_missing('prefix')}) > 0 THEN 'MISSING_COLUMNS' ELSE 'OK' END AS result
+  FROM facts WHERE content <> '' AND file_name <> '' AND lower(file_name) LIKE '%.csv'
+)"""
+
+HEADER_REPORT_SQL = f"""WITH {_FILES}
+SELECT file_uri, entity, header,
+  list_sort(list_distinct(list_filter(header, lambda x: len(list_filter(header, lambda y: y = x)) > 1))) AS duplicate_columns,
+  list_sort({_missing('entity')}) AS missing_columns,
+  list_sort(list_distinct(list_filter(header, lambda x: list_contains({_entity_list('drift', 'entity')}, x)))) AS drift_columns,
+  list_sort(list_distinct(list_filter(header, lambda x: NOT list_contains({_entity_list('mandatory', 'entity')}, x)
+    AND NOT list_contains({_entity_list('drift', 'entity')}, x)))) AS extra_columns,
+  len(list_distinct(header)) = len(header) AND len({_missing('entity')}) = 0 AS ok
+FROM facts WHERE pattern_ok AND content <> ''"""
