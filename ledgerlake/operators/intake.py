@@ -248,8 +248,11 @@ def ledger_file_status(processed: DataFrame) -> DataFrame:
 
 
 def stamp_lineage(rows: DataFrame, batches: DataFrame, run_id: str | None, columns: list[str]) -> DataFrame:
-    """Raw rows with the four lineage columns; one batch and time per file."""
-    joined = rows.join(F.broadcast(batches), ["file_uri"], "inner")
+    """Raw rows with the four lineage columns; one batch and time per file.
+
+    The batch table has one row per loaded file; adaptive execution
+    broadcasts it when its measured size allows."""
+    joined = rows.join(batches, ["file_uri"], "inner")
     return joined.select(
         *[F.col(c) for c in columns],
         F.col("file_uri").alias("source_file_name"),
