@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.specs import COLUMN_NAME_PATTERN, ENTITIES, LINEAGE_COLUMNS
+from ledgerlake.specs import COLUMN_NAME_PATTERN, ENTITIES
 from ledgerlake.sources import landing as L
 
 LOADER_STATUSES = ("SUCCESS", "FAILED", "REJECTED", "SKIPPED")
@@ -261,5 +261,3 @@ def stamp_lineage(rows: DataFrame, batches: DataFrame, run_id: str | None, colum
         F.col("load_timestamp").cast("timestamp").alias("load_timestamp"),
     )
 
-
-RAW_LINEAGE = LINEAGE_COLUMNS

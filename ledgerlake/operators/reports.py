@@ -315,8 +315,13 @@ def enforce_assertions(results: DataFrame) -> None:
 def changed_dates(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
     """Sale dates whose fact rows differ between two versions of the fact
     (an order moved to another date changes both its old and new date)."""
-    cols = ["order_id", "sale_date", "customer_id", "product_sk", "store_sk", "quantity",
-            "sale_amount", "discount_amount", "tax_amount"]
+    if "record_hash" in old_fact.columns and "record_hash" in new_fact.columns:
+        # The record hash covers every measure, key and the date, so comparing
+        # (order, hash, date) finds the same changes while shuffling three columns.
+        cols = ["order_id", "record_hash", "sale_date"]
+    else:
+        cols = ["order_id", "sale_date", "customer_id", "product_sk", "store_sk", "quantity",
+                "sale_amount", "discount_amount", "tax_amount"]
     old = old_fact.select(*cols)
     new = new_fact.select(*cols)
     diff = new.subtract(old).unionByName(old.subtract(new))
@@ -327,5 +332,5 @@ def refresh_rollup(old_rollup: DataFrame, old_fact: DataFrame, new_fact: DataFra
     """The rollup after recomputing only the dates whose fact rows changed."""
     dates = changed_dates(old_fact, new_fact)
     kept = old_rollup.join(dates, ["sale_date"], "left_anti")
-    fresh = daily_rollup(new_fact.join(dates, ["sale_date"], "left_semi"), name)
+    fresh = daily_rollup(new_fact.drop("record_hash").join(dates, ["sale_date"], "left_semi"), name)
     return kept.unionByName(fresh.select(*old_rollup.columns))

@@ -44,6 +44,20 @@ def build_session(
     return spark
 
 
+# Settings a job applies to whatever session it is given: dates taken from
+# load timestamps are UTC days, and large plans skip call-site capture.
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def apply_job_settings(spark: SparkSession) -> None:
+    for key, value in JOB_SETTINGS.items():
+        if conf_value(spark, key) != value:
+            spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.session import apply_job_settings
 from ledgerlake.specs import ENTITIES, LINEAGE_COLUMNS, EntitySpec
 
 
@@ -53,6 +54,7 @@ class Tables:
     """Lazy handles on the input tables of one warehouse folder."""
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_job_settings(spark)
         self.spark = spark
         self.root = root
         self._read: dict[str, DataFrame] = {}

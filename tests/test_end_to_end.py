@@ -108,6 +108,12 @@ def test_nightly_run_end_to_end_and_rerun(spark, sf0001):
     assert statuses == {"SKIPPED_DONE"}
     assert _rows(fact_path.read()) == before
     assert fact_path.read().groupBy("order_id").count().where("count > 1").count() == 0
+    from ledgerlake.operators import reports
+
+    fact = fact_path.read().drop("record_hash")
+    for name in reports.ROLLUPS:
+        stored = NightlyRun(spark, sf0001, warehouse, "run-test", run_ts).wh.table(name).read()
+        assert _rows(stored.select(*reports.daily_rollup(fact, name).columns)) == _rows(reports.daily_rollup(fact, name))
 
 
 def test_gate_stops_before_history(spark, sf0001):

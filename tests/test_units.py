@@ -285,3 +285,40 @@ def test_landing_folder_round_trip(spark):
     assert outcome(from_folder) == outcome(from_table)
     sizes = {r["file_name"]: r["byte_size"] for r in from_folder.collect()}
     assert sizes == {name: len(t.encode()) for name, t in files.items()}
+
+
+def test_line_reader_matches_whole_file_parse(spark):
+    import os
+    import tempfile
+
+    from ledgerlake.sources import landing as L
+
+    folder = tempfile.mkdtemp(prefix="landing-lines-")
+    # Made-up files: many rows, a quoted comma, CRLF ends, a blank line and a short row.
+    rows = [f"C{i},Name {i},\"c{i}@x.com\",\"Pune, West\",MH,2024-01-01,DELTA" for i in range(400)]
+    files = {
+        "customers_delta_20260501.csv": CUST_HEADER + "\r\n" + "\r\n".join(rows) + "\r\n",
+        "customers_delta_20260502.csv": CUST_HEADER + "\n" + "\n".join(rows[:50]) + "\n\nC9,Short\n",
+    }
+    for name, text_ in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text_)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = L.read_landing_lines(spark, folder)
+        facts = L.file_facts_from_lines(lines)
+        got = L.csv_rows_from_lines(lines, facts).collect()
+        fact_rows = {r["file_name"]: (r["data_rows"], r["long_row"]) for r in facts.collect()}
+        splits = spark.read.text(folder).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert splits > 2
+    whole = L.read_landing_folder(spark, folder).withColumn("entity", F.lit("customers"))
+    want = L.csv_rows(whole).collect()
+
+    def key(r):
+        return (r["file_uri"].rsplit("/", 1)[-1], r["line"], tuple(sorted(r["fields"].items(), key=lambda kv: kv[0])))
+
+    assert sorted(map(key, got)) == sorted(map(key, want))
+    assert fact_rows == {"customers_delta_20260501.csv": (400, False), "customers_delta_20260502.csv": (51, False)}
