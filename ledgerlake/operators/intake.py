@@ -100,17 +100,43 @@ def successful_uris(processed: DataFrame) -> DataFrame:
     return processed.where(F.col("status") == "SUCCESS").select("file_uri").distinct()
 
 
+FACT_COLUMNS = ["file_uri", "file_name", "modified_at", "entity", "_header", "_rows", "_long_row", "_empty"]
+
+
 def loader_decisions(landing: DataFrame, processed: DataFrame, force: bool = False) -> DataFrame:
-    """What the loader does with each ``.csv`` landing file, and why.
+    """What the loader does with each ``.csv`` landing file, and why."""
+    csv = landing.where(_csv_name(F.col("file_name")))
+    source = F.lower(F.substring_index(F.col("file_name"), "_", 1))
+    facts = file_facts(csv.withColumn("_source", source)).drop("entity").withColumnRenamed("_source", "entity")
+    return decide(facts.select(*FACT_COLUMNS), processed, force)
+
+
+def loader_facts_from_lines(line_facts: DataFrame, empty_files: DataFrame) -> DataFrame:
+    """Loader facts for a real folder: ``sources.landing.file_facts_from_lines``
+    for files with lines, plus ``empty_files`` (file_uri, file_name,
+    modified_at) for files without any."""
+    with_lines = line_facts.select(
+        "file_uri", "file_name", "modified_at",
+        F.col("header").alias("_header"), F.col("data_rows").alias("_rows"),
+        F.col("long_row").alias("_long_row"), F.lit(False).alias("_empty"),
+    )
+    empty = empty_files.select(
+        "file_uri", "file_name", "modified_at",
+        F.array(F.lit("")).alias("_header"), F.lit(0).cast("bigint").alias("_rows"),
+        F.lit(False).alias("_long_row"), F.lit(True).alias("_empty"),
+    )
+    facts = with_lines.unionByName(empty).where(_csv_name(F.col("file_name")))
+    return facts.withColumn("entity", F.lower(F.substring_index(F.col("file_name"), "_", 1))).select(*FACT_COLUMNS)
+
+
+def decide(facts: DataFrame, processed: DataFrame, force: bool = False) -> DataFrame:
+    """Loader outcome per file from its facts (``FACT_COLUMNS``).
 
     SKIPPED: already loaded (unless forced) or not one of the four entities.
     FAILED: zero bytes. REJECTED: a repeated, invalid or missing header
     column, checked in that order. FAILED: a row longer than the header.
     Otherwise SUCCESS with the number of data rows.
     """
-    csv = landing.where(_csv_name(F.col("file_name")))
-    source = F.lower(F.substring_index(F.col("file_name"), "_", 1))
-    facts = file_facts(csv.withColumn("_source", source)).drop("entity").withColumnRenamed("_source", "entity")
     report = L.header_report(F.col("_header"), F.col("entity"))
     facts = facts.withColumns({f"_{k}": v for k, v in report.items()})
     if force:

@@ -322,3 +322,48 @@ def test_line_reader_matches_whole_file_parse(spark):
 
     assert sorted(map(key, got)) == sorted(map(key, want))
     assert fact_rows == {"customers_delta_20260501.csv": (400, False), "customers_delta_20260502.csv": (51, False)}
+
+
+def test_folder_loader_matches_table_loader(spark):
+    import os
+    import tempfile
+
+    from ledgerlake.plans.loader import run_folder_loader, run_loader
+
+    folder = tempfile.mkdtemp(prefix="landing-drop-")
+    # Made-up drop: reordered header with drift column, quoted comma, a short
+    # row, a zero-byte file, a rejected header and a file with a long row.
+    files = {
+        "customers_delta_20260501.csv": f"city,{CUST_HEADER.replace(',city', '')},loyalty_tier\n\"Pune, West\",C1,Asha,a@x.com,MH,2024-01-01,DELTA,GOLD\nMumbai,C2\n",
+        "sales_delta_20260501.csv": SALES_HEADER + "\r\n" + "\r\n".join(SALES_ROW.replace("O1", f"O{i}") for i in range(300)) + "\r\n",
+        "stores_delta_20260501.csv": "",
+        "products_delta_20260501.csv": "product_id,product_name\nP1,X\n",
+        "customers_delta_20260502.csv": f"{CUST_HEADER}\n{CUST_ROW}\n{CUST_ROW},extra\n",
+    }
+    for name, text_ in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text_)
+    ledger = spark.createDataFrame([], "file_uri string, status string, processed_timestamp timestamp, batch_id string")
+    from ledgerlake.sources.landing import read_landing_folder
+
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        wh_lines = tempfile.mkdtemp(prefix="wh-lines-")
+        by_lines = run_folder_loader(spark, folder, ledger, wh_lines, "r1", T0).collect()
+        lines_raw = {e: spark.read.parquet(os.path.join(wh_lines, f"{e}_raw")).drop("file_key") for e in ("customers", "sales")}
+        lines_rows = {e: sorted(map(str, df.drop("batch_id", "load_timestamp").collect())) for e, df in lines_raw.items()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    wh_table = tempfile.mkdtemp(prefix="wh-table-")
+    by_table = run_loader(spark, read_landing_folder(spark, folder), ledger, wh_table, "r1", T0).collect()
+
+    def outcome(rows):
+        return {r["file_uri"].rsplit("/", 1)[-1]: (r["status"], r["rows_loaded"]) for r in rows}
+
+    assert outcome(by_lines) == outcome(by_table)
+    assert outcome(by_table)["sales_delta_20260501.csv"] == ("SUCCESS", 300)
+    assert outcome(by_table)["stores_delta_20260501.csv"] == ("FAILED", None)
+    for e in ("customers", "sales"):
+        table_raw = spark.read.parquet(os.path.join(wh_table, f"{e}_raw")).drop("file_key")
+        assert sorted(map(str, table_raw.drop("batch_id", "load_timestamp").collect())) == lines_rows[e]
