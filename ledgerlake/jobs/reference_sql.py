@@ -778,3 +778,36 @@ SELECT file_uri, entity, header,
     AND NOT list_contains({_entity_list('drift', 'entity')}, x)))) AS extra_columns,
   len(list_distinct(header)) = len(header) AND len({_missing('entity')}) = 0 AS ok
 FROM facts WHERE pattern_ok AND content <> ''"""
+
+
+def _full_history(entity: str, key: str, values: list[tuple[str, str]], extra_filter: str = "") -> str:
+    """Every history column of a master: the newest clean row's values."""
+    picked = ", ".join(_argmax(src, out) for out, src in values)
+    return f"""{_ALL_TAGGED}
+SELECT {key}, {picked},
+  CAST(max(load_timestamp) AS TIMESTAMP) AS load_timestamp,
+  CAST(min(load_timestamp) AS TIMESTAMP) AS history_created_at,
+  CAST(max(load_timestamp) AS TIMESTAMP) AS history_updated_at
+FROM {entity}_tagged WHERE dq_reason = '' {extra_filter} GROUP BY {key}"""
+
+
+CUSTOMER_HISTORY_SQL = _full_history("customers", "customer_id", [
+    ("customer_name", "customer_name"), ("email", "email"), ("city", "city"), ("state", "state"),
+    ("created_date", "created_date_dt"), ("load_type", "load_type"),
+    ("source_file_name", "source_file_name"), ("batch_id", "batch_id"),
+])
+
+PRODUCT_HISTORY_SQL = _full_history("products", "product_id", [
+    ("product_name", "product_name"), ("category", "category"), ("brand", "brand"), ("price", "price_num"),
+    ("created_date", "created_date_dt"), ("load_type", "load_type"), ("pipeline_run_id", "pipeline_run_id"),
+    ("source_file_name", "source_file_name"), ("batch_id", "batch_id"),
+])
+
+STORE_HISTORY_SQL = _full_history("stores", "store_id", [
+    ("store_name", "store_name"), ("city", "city"), ("state", "state"), ("region", "region"),
+    ("created_date", "created_date_dt"), ("load_type", "load_type"),
+    ("source_file_name", "source_file_name"), ("batch_id", "batch_id"),
+], f"AND NOT {_blank('city')} AND NOT {_blank('state')} AND {_LOAD_TYPE_OK} AND {_LINEAGE_OK}")
+
+GATE_REPORT_SQL = f"""{_ALL_SUMMARIES}
+SELECT pipeline_run_id, source_name, total_records, invalid_records, batch_status FROM summaries"""
