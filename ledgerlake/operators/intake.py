@@ -59,7 +59,34 @@ def file_validation(landing: DataFrame) -> DataFrame:
     A name off the pattern skips the content checks; an unreadable file (zero
     bytes, or a row longer than the header) skips the header and row checks.
     """
-    f = file_facts(landing)
+    return validation_from_facts(file_facts(landing))
+
+
+def _line_base(line_facts: DataFrame, empty_files: DataFrame) -> DataFrame:
+    with_lines = line_facts.select(
+        "file_uri", "file_name", "modified_at",
+        F.col("header").alias("_header"), F.col("data_rows").alias("_rows"),
+        F.col("long_row").alias("_long_row"), F.lit(False).alias("_empty"),
+    )
+    empty = empty_files.select(
+        "file_uri", "file_name", "modified_at",
+        F.array(F.lit("")).alias("_header"), F.lit(0).cast("bigint").alias("_rows"),
+        F.lit(False).alias("_long_row"), F.lit(True).alias("_empty"),
+    )
+    return with_lines.unionByName(empty)
+
+
+def validation_facts_from_lines(line_facts: DataFrame, empty_files: DataFrame) -> DataFrame:
+    """The facts ``validation_from_facts`` reads, for a real folder read as lines."""
+    df = _line_base(line_facts, empty_files).withColumns(L.name_parts(F.col("file_name")))
+    df = df.withColumn("_header_size", F.size("_header"))
+    report = L.header_report(F.col("_header"), F.col("entity"))
+    return df.withColumns({f"_{k}": v for k, v in report.items()})
+
+
+def validation_from_facts(f: DataFrame) -> DataFrame:
+    """File validation from per-file facts (name parts, header, row count,
+    long-row and empty flags, header report)."""
     named = F.col("pattern_ok")
     unreadable = F.col("_empty") | F.col("_long_row")
     readable = named & ~unreadable
@@ -115,17 +142,7 @@ def loader_facts_from_lines(line_facts: DataFrame, empty_files: DataFrame) -> Da
     """Loader facts for a real folder: ``sources.landing.file_facts_from_lines``
     for files with lines, plus ``empty_files`` (file_uri, file_name,
     modified_at) for files without any."""
-    with_lines = line_facts.select(
-        "file_uri", "file_name", "modified_at",
-        F.col("header").alias("_header"), F.col("data_rows").alias("_rows"),
-        F.col("long_row").alias("_long_row"), F.lit(False).alias("_empty"),
-    )
-    empty = empty_files.select(
-        "file_uri", "file_name", "modified_at",
-        F.array(F.lit("")).alias("_header"), F.lit(0).cast("bigint").alias("_rows"),
-        F.lit(False).alias("_long_row"), F.lit(True).alias("_empty"),
-    )
-    facts = with_lines.unionByName(empty).where(_csv_name(F.col("file_name")))
+    facts = _line_base(line_facts, empty_files).where(_csv_name(F.col("file_name")))
     return facts.withColumn("entity", F.lower(F.substring_index(F.col("file_name"), "_", 1))).select(*FACT_COLUMNS)
 
 

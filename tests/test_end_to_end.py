@@ -190,3 +190,29 @@ def test_sale_amount_quantiles_within_rank_tolerance(spark, sf001):
             high = sum(1 for v in values if v <= got)
             target = q * n
             assert low - 0.01 * n <= target <= high + 0.01 * n
+
+
+def test_nightly_run_from_landing_folder(spark, sf0001):
+    from ledgerlake.sources.landing import read_landing_folder
+
+    folder = tempfile.mkdtemp(prefix="landing-folder-")
+    # The landing table's files written out as a real drop folder.
+    for i, r in enumerate(spark.read.parquet(os.path.join(sf0001, "landing_files.parquet")).collect()):
+        if r["file_name"]:
+            sub = os.path.join(folder, f"drop{i:03d}")
+            os.makedirs(sub)
+            with open(os.path.join(sub, r["file_name"]), "w", newline="") as fh:
+                fh.write(r["content"])
+    warehouse = tempfile.mkdtemp(prefix="warehouse-")
+    run = NightlyRun(spark, sf0001, warehouse, "run-folder", dt.datetime(2026, 5, 1, 2, 0), dt.date(2026, 5, 1),
+                     enforce_gate=False, landing_folder=folder)
+    report = {r["stage"]: r["status"] for r in run.execute().collect()}
+    assert all(report[s] == "DONE" for s in ("validate", "load", "quality", "history", "star", "serve"))
+    ledger = spark.createDataFrame([], "file_uri string, status string, processed_timestamp timestamp, batch_id string")
+    from ledgerlake.operators import intake
+
+    expected = intake.raw_load(read_landing_folder(spark, folder), ledger)
+    loaded = expected.where("status = 'SUCCESS'").groupBy("source_name").agg(F.sum("rows_loaded").alias("n"))
+    for r in loaded.collect():
+        raw = run.wh.raw(r["source_name"]).where(F.col(RUN) == "run-folder")
+        assert raw.count() == r["n"]

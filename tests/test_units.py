@@ -367,3 +367,47 @@ def test_folder_loader_matches_table_loader(spark):
     for e in ("customers", "sales"):
         table_raw = spark.read.parquet(os.path.join(wh_table, f"{e}_raw")).drop("file_key")
         assert sorted(map(str, table_raw.drop("batch_id", "load_timestamp").collect())) == lines_rows[e]
+
+
+def test_folder_validation_and_routing(spark):
+    import os
+    import tempfile
+
+    from ledgerlake.plans.routing import route_folder_files
+    from ledgerlake.sources import landing as L
+
+    folder = tempfile.mkdtemp(prefix="landing-check-")
+    # Made-up drop covering the name, header and content defects.
+    files = {
+        "SALES_Delta_20260503.CSV": f"{SALES_HEADER}\r\n{SALES_ROW}\r\n",
+        "customers_good_10000.csv": f"{CUST_HEADER}\n{CUST_ROW}\n",
+        "sales_delta_20260230.csv": f"{SALES_HEADER}\n{SALES_ROW}\n",
+        "customers_delta_20260501.csv": "",
+        "customers_delta_20260502.csv": f"{CUST_HEADER}\n",
+        "customers_delta_20260504.csv": f"{CUST_HEADER},EMAIL\n{CUST_ROW},b@x.com\n",
+        "customers_delta_20260505.csv": f"{CUST_HEADER},loyalty_tier\n{CUST_ROW},GOLD\n",
+        "customers_delta_20260506.csv": f"{CUST_HEADER},promo code\n{CUST_ROW},X\n",
+        "customers_delta_20260509.csv": f"{CUST_HEADER}\n{CUST_ROW}\n{CUST_ROW},extra\n",
+    }
+    for name, text_ in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text_)
+    lines = L.read_landing_lines(spark, folder)
+    facts = intake.validation_facts_from_lines(L.file_facts_from_lines(lines), L.empty_files(spark, folder))
+    by_lines = intake.validation_from_facts(facts)
+    whole = intake.file_validation(L.read_landing_folder(spark, folder))
+    cols = ["file_name", "entity", "load_type", "load_date", "row_count", "column_count", "status", "error_codes", "warning_codes"]
+
+    def rows(df):
+        return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=lambda t: t[0])
+
+    assert rows(by_lines) == rows(whole)
+    target = tempfile.mkdtemp(prefix="routed-")
+    copies = route_folder_files(by_lines, target).collect()
+    assert len(copies) == len(files)
+    for c in copies:
+        name = c["file_uri"].rsplit("/", 1)[-1]
+        assert c["bytes_copied"] == len(files[name].encode())
+    status = {r["file_name"]: r["status"] for r in by_lines.collect()}
+    validated = os.listdir(os.path.join(target, "validated"))
+    assert sorted(n.split("-", 1)[1] for n in validated) == sorted(n for n, s in status.items() if s == "PASSED")
