@@ -78,10 +78,12 @@ def estimated_bytes(df: DataFrame) -> int:
 def hot_groups(
     df: DataFrame,
     partition_columns: Sequence[str],
-    hot_rows: int = HOT_GROUP_ROWS,
-    sample_fraction: float = SAMPLE_FRACTION,
+    hot_rows: int | None = None,
+    sample_fraction: float | None = None,
 ) -> list[tuple]:
     """Groups estimated from a sample to hold more than ``hot_rows`` rows."""
+    hot_rows = HOT_GROUP_ROWS if hot_rows is None else hot_rows
+    sample_fraction = SAMPLE_FRACTION if sample_fraction is None else sample_fraction
     if estimated_bytes(df) < hot_rows * MIN_BYTES_PER_ROW:
         return []
     threshold = max(1, int(hot_rows * sample_fraction))
@@ -97,8 +99,8 @@ def duplicate_rank(
     order_columns: Sequence[str],
     out: str,
     split_hot_groups: bool = True,
-    hot_rows: int = HOT_GROUP_ROWS,
-    sample_fraction: float = SAMPLE_FRACTION,
+    hot_rows: int | None = None,
+    sample_fraction: float | None = None,
     cluster_by: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each group of ``partition_columns``,

@@ -411,3 +411,22 @@ def test_folder_validation_and_routing(spark):
     status = {r["file_name"]: r["status"] for r in by_lines.collect()}
     validated = os.listdir(os.path.join(target, "validated"))
     assert sorted(n.split("-", 1)[1] for n in validated) == sorted(n for n, s in status.items() if s == "PASSED")
+
+
+def test_rule_tags_same_when_keys_take_the_hot_path(spark, monkeypatch, sf0001):
+    import os
+
+    from ledgerlake.jobs import quality_jobs
+    from ledgerlake.operators import ranking
+
+    normal = quality_jobs.dq_sales(spark, sf0001).collect()
+    # Treat every group with 2 or more rows as hot, sampling all rows.
+    monkeypatch.setattr(ranking, "HOT_GROUP_ROWS", 2)
+    monkeypatch.setattr(ranking, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(ranking, "MIN_BYTES_PER_ROW", 0)
+    raw = spark.read.parquet(os.path.join(sf0001, "sales_raw.parquet"))
+    assert ranking.hot_groups(raw, ["pipeline_run_id", "order_id"])
+    split = quality_jobs.dq_sales(spark, sf0001).collect()
+    from collections import Counter
+
+    assert Counter(tuple(r) for r in split) == Counter(tuple(r) for r in normal)
