@@ -811,3 +811,75 @@ STORE_HISTORY_SQL = _full_history("stores", "store_id", [
 
 GATE_REPORT_SQL = f"""{_ALL_SUMMARIES}
 SELECT pipeline_run_id, source_name, total_records, invalid_records, batch_status FROM summaries"""
+
+
+def _code_count(code: str, tagged_reason: str = "dq_reason") -> str:
+    return f"count(*) FILTER (WHERE '|' || {tagged_reason} LIKE '%|{code}|%')"
+
+
+CUSTOMER_CHECK_COUNTS_SQL = f"""{_ALL_TAGGED}
+SELECT pipeline_run_id, count(*) AS total_records,
+  MAP([{", ".join(f"'{c}'" for c, _ in _CUSTOMER_CHECK_TYPES)}],
+      [{", ".join(_code_count(c) for c, _ in _CUSTOMER_CHECK_TYPES)}]) AS failures
+FROM customers_tagged GROUP BY pipeline_run_id"""
+
+RUN_REPLAY_SQL = f"""WITH {_MASTERS}, {_SALES_HISTORY.strip()},
+firsts AS (
+  SELECT pipeline_run_id, min(load_timestamp) AS t FROM (
+    SELECT pipeline_run_id, load_timestamp FROM customers_raw UNION ALL SELECT pipeline_run_id, load_timestamp FROM products_raw
+    UNION ALL SELECT pipeline_run_id, load_timestamp FROM stores_raw UNION ALL SELECT pipeline_run_id, load_timestamp FROM sales_raw)
+  GROUP BY pipeline_run_id
+),
+runs AS (SELECT pipeline_run_id, row_number() OVER (ORDER BY t ASC NULLS LAST, pipeline_run_id ASC NULLS FIRST) AS seq FROM firsts),
+present AS (
+  SELECT DISTINCT 'customers' AS entity, pipeline_run_id FROM customers_raw
+  UNION ALL SELECT DISTINCT 'products', pipeline_run_id FROM products_raw
+  UNION ALL SELECT DISTINCT 'stores', pipeline_run_id FROM stores_raw
+  UNION ALL SELECT DISTINCT 'sales', pipeline_run_id FROM sales_raw
+),
+admitted AS (
+  SELECT DISTINCT 'customers' AS entity, pipeline_run_id, customer_id AS k FROM customers_tagged WHERE dq_reason = ''
+  UNION ALL SELECT DISTINCT 'products', pipeline_run_id, product_id FROM products_tagged WHERE dq_reason = ''
+  UNION ALL SELECT DISTINCT 'stores', pipeline_run_id, store_id FROM stores_tagged
+    WHERE dq_reason = '' AND NOT {_blank('city')} AND NOT {_blank('state')} AND {_LOAD_TYPE_OK} AND {_LINEAGE_OK}
+  UNION ALL SELECT DISTINCT 'sales', pipeline_run_id, order_id FROM sales_admitted
+),
+keyed AS (
+  SELECT a.entity, r.seq, a.k, min(r.seq) OVER (PARTITION BY a.entity, a.k) AS first_seq
+  FROM admitted a JOIN runs r ON r.pipeline_run_id IS NOT DISTINCT FROM a.pipeline_run_id
+),
+per_run AS (
+  SELECT entity, seq, count(*) FILTER (WHERE seq = first_seq) AS inserted, count(*) FILTER (WHERE seq > first_seq) AS updated
+  FROM keyed GROUP BY entity, seq
+)
+SELECT p.pipeline_run_id, p.entity, coalesce(c.inserted, 0) AS inserted, coalesce(c.updated, 0) AS updated,
+  CAST(sum(coalesce(c.inserted, 0)) OVER (PARTITION BY p.entity ORDER BY r.seq) AS BIGINT) AS keys_after
+FROM present p JOIN runs r ON r.pipeline_run_id IS NOT DISTINCT FROM p.pipeline_run_id
+LEFT JOIN per_run c ON c.entity = p.entity AND c.seq = r.seq"""
+
+SILENT_DROPS_SQL = f"""{_FACT},
+clean AS (
+  SELECT order_id, batch_id, load_timestamp, source_file_name,
+    coalesce(unit_price_num > 0, false) AND coalesce(discount_num >= 0, false) AND coalesce(tax_num >= 0, false)
+      AND {_LOAD_TYPE_OK} AND {_LINEAGE_OK} AS admitted
+  FROM sales_tagged WHERE dq_reason = ''
+),
+fact_ok AS (
+  SELECT order_id FROM sales_history h
+  WHERE NOT {_blank('h.order_id')} AND NOT {_blank('h.customer_id')} AND NOT {_blank('h.product_id')}
+    AND NOT {_blank('h.store_id')} AND coalesce(h.quantity > 0, false) AND coalesce(h.sale_amount > 0, false)
+    AND h.sale_date IS NOT NULL
+),
+staged AS (
+  SELECT c.order_id, c.batch_id, c.load_timestamp,
+    CASE WHEN NOT c.admitted THEN 'HISTORY_FILTER'
+      WHEN NOT (h.batch_id IS NOT DISTINCT FROM c.batch_id AND h.load_timestamp IS NOT DISTINCT FROM c.load_timestamp
+                AND h.source_file_name IS NOT DISTINCT FROM c.source_file_name) THEN 'SUPERSEDED'
+      WHEN o.order_id IS NULL THEN 'FACT_FILTER'
+      WHEN f.order_id IS NULL THEN 'DIMENSION_MISSING' END AS stage
+  FROM clean c
+  LEFT JOIN sales_history h ON h.order_id = c.order_id
+  LEFT JOIN fact_ok o ON o.order_id = c.order_id
+  LEFT JOIN fact f ON f.order_id = c.order_id
+)
+SELECT order_id, batch_id, CAST(load_timestamp AS TIMESTAMP) AS load_timestamp, stage FROM staged WHERE stage IS NOT NULL"""
