@@ -883,3 +883,21 @@ staged AS (
   LEFT JOIN fact f ON f.order_id = c.order_id
 )
 SELECT order_id, batch_id, CAST(load_timestamp AS TIMESTAMP) AS load_timestamp, stage FROM staged WHERE stage IS NOT NULL"""
+
+
+def _unquote(f: str) -> str:
+    inner = f"CASE WHEN len({f}) >= 2 AND {f} LIKE '\"%\"' THEN replace({f}[2:-2], '\"\"', '\"') ELSE {f} END"
+    return f"nullif({inner}, '')"
+
+
+CSV_ROWS_SQL = f"""WITH {_FILES},
+admissible AS (
+  SELECT * FROM facts
+  WHERE pattern_ok AND NOT empty AND NOT has_dup AND NOT bad_name AND len({_missing('entity')}) = 0 AND NOT long_row
+),
+lines AS (
+  SELECT file_uri, entity, header, unnest(data) AS line, generate_subscripts(data, 1) AS line_no FROM admissible
+)
+SELECT file_uri, CAST(line_no AS BIGINT) AS line, entity,
+  MAP(header, list_transform(header, lambda h, i: {_unquote(f"regexp_extract_all(line, {_FIELD_RE}, 1)[i]")})) AS fields
+FROM lines"""
