@@ -15,7 +15,7 @@ from ledgerlake.jobs.context import Warehouse
 from ledgerlake.operators import quality, thresholds
 from ledgerlake.operators.quality import RUN
 from ledgerlake.operators.ranking import duplicate_rank
-from ledgerlake.specs import CUSTOMERS, ENTITIES, PRODUCTS, SALES, SOURCES
+from ledgerlake.specs import CUSTOMERS, ENTITIES, PRODUCTS, SALES, SALES_LEGACY_RULES, SOURCES
 
 
 def dq_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -45,6 +45,16 @@ def dq_sales_legacy(spark: SparkSession, root: str) -> DataFrame:
     return quality.legacy_results(tagged)
 
 
+def legacy_sales_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The older sales check's six per-check results over all rows, one row per
+    check, FAILED when any row fails it."""
+    wh = Warehouse(spark, root)
+    tagged = quality.tag_sales_legacy(wh.tables.sales_raw, wh.tables.masters(), wh.as_of)
+    whole = tagged.withColumn(RUN, F.lit(None).cast("string"))
+    out = quality.check_results(whole, SALES_LEGACY_RULES, "sales_raw")
+    return out.select("check_name", "check_type", "column_name", "status", "failed_record_count", "total_record_count", "error_message")
+
+
 def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Sales rows failing any rule, with reasons and parsed values."""
     return quality.sales_quarantine(Warehouse(spark, root).tagged("sales"))

@@ -130,9 +130,21 @@ def successful_uris(processed: DataFrame) -> DataFrame:
 FACT_COLUMNS = ["file_uri", "file_name", "modified_at", "entity", "_header", "_rows", "_long_row", "_empty"]
 
 
-def loader_decisions(landing: DataFrame, processed: DataFrame, force: bool = False) -> DataFrame:
+def first_files(files: DataFrame, max_files: int | None) -> DataFrame:
+    """The first ``max_files`` files in listing (path) order, or all of them.
+
+    A limit on how many files one pass takes; it applies before the
+    already-processed check, so skipped files count towards it."""
+    if max_files is None:
+        return files
+    return files.orderBy("file_uri").limit(max_files)
+
+
+def loader_decisions(
+    landing: DataFrame, processed: DataFrame, force: bool = False, max_files: int | None = None
+) -> DataFrame:
     """What the loader does with each ``.csv`` landing file, and why."""
-    csv = landing.where(_csv_name(F.col("file_name")))
+    csv = first_files(landing.where(_csv_name(F.col("file_name"))), max_files)
     source = F.lower(F.substring_index(F.col("file_name"), "_", 1))
     facts = file_facts(csv.withColumn("_source", source)).drop("entity").withColumnRenamed("_source", "entity")
     return decide(facts.select(*FACT_COLUMNS), processed, force)

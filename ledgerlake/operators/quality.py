@@ -10,6 +10,7 @@ and the history admission all read the same single tagging pass.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -309,7 +310,7 @@ def check_results(tagged: DataFrame, rules: Sequence[Rule], table_name: str) ->
             F.struct(
                 F.lit(r.code).alias("check_name"),
                 F.lit(r.check_type).alias("check_type"),
-                F.lit(r.column.replace("_dt", "")).alias("column_name"),
+                F.lit(re.sub(r"_(dt|int|num)$", "", r.column)).alias("column_name"),
                 F.lit(r.message).alias("error_message"),
                 F.col(r.code).alias("failed_record_count"),
             )

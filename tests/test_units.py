@@ -430,3 +430,16 @@ def test_rule_tags_same_when_keys_take_the_hot_path(spark, monkeypatch, sf0001):
     from collections import Counter
 
     assert Counter(tuple(r) for r in split) == Counter(tuple(r) for r in normal)
+
+
+def test_file_limit_takes_first_files_in_listing_order(spark):
+    files = [(f"customers_delta_2026050{i}.csv", f"{CUST_HEADER}\n{CUST_ROW}\n") for i in range(1, 6)]
+    landing = _landing(spark, files)
+    done = spark.createDataFrame([("/in/customers_delta_20260501.csv", "SUCCESS", T0, "b")], "file_uri string, status string, processed_timestamp timestamp, batch_id string")
+    got = {r["file_uri"].rsplit("/", 1)[-1]: r["status"] for r in intake.loader_decisions(landing, done, max_files=3).collect()}
+    # The limit applies before the already-processed check, so the skipped file counts.
+    assert got == {
+        "customers_delta_20260501.csv": "SKIPPED",
+        "customers_delta_20260502.csv": "SUCCESS",
+        "customers_delta_20260503.csv": "SUCCESS",
+    }
