@@ -70,9 +70,13 @@ MIN_BYTES_PER_ROW = 8
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes for a scan); no job runs."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
+    """The optimizer's size estimate of ``df`` (file sizes for a scan); no job
+    runs. Without an estimate the caller samples, as for a large input."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size if isinstance(size, int) else size.toString())
+    except Exception:
+        return 1 << 62
 
 
 def hot_groups(
