@@ -20,6 +20,9 @@ from ledgerlake.sources.fs import list_names
 
 OUTCOME_SCHEMA = "file_uri string, source_name string, status string, rows_loaded bigint"
 
+# The fixed schema of Spark's binary file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class LoaderStreamStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -53,3 +56,25 @@ def run_loader_stream(
     writer = landing_stream.writeStream.option("checkpointLocation", store.checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def landing_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files arriving in a landing folder, as landing rows (uri, name,
+    size, time, text), oldest first. Zero-byte files carry no content for the
+    binary file source and are left to the batch loader's folder listing."""
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("latestFirst", "false")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(folder)
+    return files.select(
+        F.col("path").alias("file_uri"),
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+        F.col("length").cast("bigint").alias("byte_size"),
+        F.col("modificationTime").alias("modified_at"),
+        F.decode(F.col("content"), "UTF-8").alias("content"),
+    )

@@ -216,3 +216,31 @@ def test_nightly_run_from_landing_folder(spark, sf0001):
     for r in loaded.collect():
         raw = run.wh.raw(r["source_name"]).where(F.col(RUN) == "run-folder")
         assert raw.count() == r["n"]
+
+
+def test_folder_stream_loads_new_files_once(spark):
+    from ledgerlake.operators import intake
+    from ledgerlake.sources.landing import read_landing_folder
+    from ledgerlake.streaming.loader import LoaderStreamStore, landing_folder_stream, run_loader_stream
+
+    folder = tempfile.mkdtemp(prefix="landing-stream-")
+    header = "customer_id,customer_name,email,city,state,created_date,load_type"
+
+    def drop(i):
+        # Made-up customer files arriving one after another.
+        with open(os.path.join(folder, f"customers_delta_2026050{i}.csv"), "w") as fh:
+            fh.write(header + "\n" + "\n".join(f"C{i}{j},N,a@x.com,P,S,2024-01-01,DELTA" for j in range(i + 1)) + "\n")
+
+    ledger = spark.createDataFrame([], "file_uri string, status string, processed_timestamp timestamp, batch_id string")
+    store = LoaderStreamStore(spark, tempfile.mkdtemp(prefix="loader-stream-"))
+    for i in (1, 2):
+        drop(i)
+    run_loader_stream(landing_folder_stream(spark, folder, 1), ledger, store).awaitTermination()
+    for i in (3, 4):
+        drop(i)
+    run_loader_stream(landing_folder_stream(spark, folder, 1), ledger, store).awaitTermination()
+    got = _rows(store.outcome_table())
+    want = _rows(intake.raw_load(read_landing_folder(spark, folder), ledger))
+    assert got == want and len(got) == 4
+    raw = spark.read.parquet(os.path.join(store.warehouse, "customers_raw"))
+    assert raw.count() == 2 + 3 + 4 + 5
