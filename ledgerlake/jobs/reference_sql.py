@@ -901,3 +901,51 @@ lines AS (
 SELECT file_uri, CAST(line_no AS BIGINT) AS line, entity,
   MAP(header, list_transform(header, lambda h, i: {_unquote(f"regexp_extract_all(line, {_FIELD_RE}, 1)[i]")})) AS fields
 FROM lines"""
+
+
+_VERSION_KEY = "(load_timestamp, source_file_name, batch_id, customer_id, quantity, sale_amount, sale_date)"
+
+NEWEST_ORDER_VERSIONS_SQL = f"""WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY load_timestamp DESC NULLS LAST,
+    source_file_name DESC NULLS LAST, batch_id DESC NULLS LAST, customer_id DESC NULLS LAST,
+    quantity DESC NULLS LAST, sale_amount DESC NULLS LAST, sale_date DESC NULLS LAST) AS r
+  FROM sales_raw WHERE order_id IS NOT NULL
+)
+SELECT order_id, customer_id, quantity, sale_amount, sale_date, source_file_name, batch_id,
+  CAST(load_timestamp AS TIMESTAMP) AS load_timestamp
+FROM ranked WHERE r = 1"""
+
+STREAMED_DAILY_TOTALS_SQL = f"""WITH latest AS ({NEWEST_ORDER_VERSIONS_SQL}),
+valid AS (
+  SELECT {_date('sale_date')} AS d, {_int('quantity')} AS q, {_dec('sale_amount')} AS a FROM latest
+)
+SELECT d AS sale_date, count(*) AS orders, CAST(sum(q) AS BIGINT) AS quantity, CAST(sum(a) AS DECIMAL(38,9)) AS sales_amount
+FROM valid WHERE d IS NOT NULL AND q IS NOT NULL AND a IS NOT NULL GROUP BY d"""
+
+TOP_PRODUCTS_SQL = f"""{_FACT},
+totals AS (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS est_quantity FROM fact GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY est_quantity DESC, product_id ASC) AS INTEGER) AS rank, product_id, est_quantity
+FROM totals ORDER BY est_quantity DESC, product_id ASC LIMIT 20"""
+
+
+_PRODUCT_CODES = (
+    "NULL_OR_BLANK_PRODUCT_ID", "DUPLICATE_PRODUCT_ID", "NULL_OR_BLANK_PRODUCT_NAME", "NULL_OR_BLANK_CATEGORY",
+    "NULL_OR_BLANK_BRAND", "INVALID_PRICE", "PRICE_LESS_THAN_EQUAL_ZERO", "INVALID_CREATED_DATE",
+    "FUTURE_CREATED_DATE", "NULL_OR_BLANK_LOAD_TYPE", "INVALID_LOAD_TYPE", "NULL_SOURCE_FILE_NAME",
+    "NULL_BATCH_ID", "NULL_LOAD_TIMESTAMP",
+)
+
+
+def _check_summary(table: str, tagged: str, codes: tuple[str, ...]) -> str:
+    failed = " + ".join(f"CASE WHEN {_code_count(c)} > 0 THEN 1 ELSE 0 END" for c in codes)
+    return f"""SELECT '{table}' AS table_name, pipeline_run_id, {len(codes)} AS total_checks,
+    {len(codes)} - ({failed}) AS passed_checks, {failed} AS failed_checks,
+    CASE WHEN ({failed}) > 0 THEN 'FAILED' ELSE 'PASSED' END AS overall_status,
+    CAST(max(load_timestamp) AS TIMESTAMP) AS created_at
+  FROM {tagged} GROUP BY pipeline_run_id"""
+
+
+QUALITY_DASHBOARD_SQL = f"""{_ALL_TAGGED}
+{_check_summary('customers_raw', 'customers_tagged', tuple(c for c, _ in _CUSTOMER_CHECK_TYPES))}
+UNION ALL
+{_check_summary('products_raw', 'products_tagged', _PRODUCT_CODES)}"""

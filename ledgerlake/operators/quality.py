@@ -25,6 +25,7 @@ from ledgerlake.functions.text import (
     trim_ws,
     upper_trim,
 )
+from ledgerlake.operators.joins import join_null_safe
 from ledgerlake.operators.ranking import duplicate_rank
 from ledgerlake.specs import EMAIL_PATTERN, ENTITIES, SALES, SALES_LEGACY_RULES, EntitySpec, Rule
 
@@ -343,7 +344,7 @@ def check_summary(results: DataFrame, created_at: DataFrame | None = None) -> Da
         "overall_status": F.when(F.col("failed_checks") > 0, "FAILED").otherwise("PASSED"),
     })
     if created_at is not None:
-        summary = summary.join(created_at, [RUN], "left")
+        summary = join_null_safe(summary, created_at, [RUN], "left")
     return summary
 
 
