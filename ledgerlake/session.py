@@ -45,11 +45,9 @@ def build_session(
 
 
 # Settings a job applies to whatever session it is given: dates taken from
-# load timestamps are UTC days, and large plans skip call-site capture.
-JOB_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
+# load timestamps are UTC days. Only settings that a running session may change
+# belong here.
+JOB_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def apply_job_settings(spark: SparkSession) -> None:
