@@ -116,8 +116,10 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.translate(text, WHITE_SPACE, "").alias("content"),
         F.char_length(text).alias("chars"),
     ).withColumn("text_sha256", F.sha2("content", 256))
-    order = [F.col("content"), F.col("chars").desc(), F.col("id")]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Splitters hold the start of a text and its checksum, not the text: a sample of long
+    # texts would fill the driver.
+    start, tail = [F.substring("content", 1, 32), F.col("text_sha256")], [F.col("chars").desc(), F.col("id")]
+    ordered = rows.repartitionByRange(*start, *tail).sortWithinPartitions(*start, "content", *tail)
     schema = T.StructType(
         [
             T.StructField("id", rows.schema["id"].dataType),
