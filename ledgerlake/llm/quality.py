@@ -41,6 +41,8 @@ KIND_OF = np.zeros(256, "uint8")
 for _kind, _bytes in enumerate(BYTE_KINDS, start=1):
     KIND_OF[list(_bytes)] = _kind
 
+ACCEPTED = 0.3  # documents below are rejected: only with 70 % certainty, to keep good ones
+
 LANGUAGES, SOURCES = 16, 64  # buckets for names in the metadata view
 VIEW_WIDTHS = 1 + KINDS * KINDS + 2, 1 + LANGUAGES + SOURCES + 3
 

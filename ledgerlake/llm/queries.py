@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import byte_bpe, exact_dedup, sharding, token_files
+from ledgerlake.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality, sharding, token_counts, token_files
 from ledgerlake.llm.frames import read_table, text_or_empty
 from ledgerlake.session import scratch_path
 
@@ -17,6 +17,31 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Interleave all sources so that each gives an equal share of the text while it lasts."""
+    docs = read_table(spark, folder, "documents")
+    return mixing.mix_sources(docs).select("doc_id", "source", "mix_slot", "mix_offset")
+
+
+def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near duplicates of every document: runs of five words, similarity 0.8 or more."""
+    return near_dedup.find_near_copies(read_table(spark, folder, "documents"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good, learned from the labelled ones."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    scored = quality.score_quality(docs, labels)
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= quality.ACCEPTED).alias("accepted"))
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary."""
+    scores = token_counts.read_scores(tokenizer_path("piece_bpe_32k.model"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, scores).select("doc_id", "n_words", "n_tokens")
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Put all documents into eight shards of nearly equal bytes; equal texts share a shard."""
     docs = read_table(spark, folder, "documents")
