@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality, sharding, token_counts, token_files
+from ledgerlake.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality, sharding, syncmers, token_counts, token_files
 from ledgerlake.llm.frames import read_table, text_or_empty
 from ledgerlake.session import scratch_path
 
@@ -42,6 +42,20 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(docs, scores).select("doc_id", "n_words", "n_tokens")
 
 
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of their half-replaced texts, and how alike they are."""
+    found = syncmers.fingerprint_documents(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        syncmers.as_text("anchors").alias("fingerprint"),
+        syncmers.as_text("edited_anchors").alias("edited_fingerprint"),
+        syncmers.likeness("anchors", "edited_anchors").alias("near_edited"),
+        syncmers.likeness("anchors", "next_anchors").alias("near_next"),
+    )
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Put all documents into eight shards of nearly equal bytes; equal texts share a shard."""
     docs = read_table(spark, folder, "documents")
