@@ -244,3 +244,14 @@ def find_near_copies(
     members = members.select("id", F.coalesce("root", "node").alias("root"))
     classes = members.groupBy("root").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
     return members.join(classes, "root").select(F.col("id").alias(id_column), "class_id", "class_size")
+
+
+def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """The rows of `docs` whose id is the smallest of their class, with all their columns.
+
+    Rows without an id stay only if their class has no id at all. Ids should be unique:
+    repeated ones stay together.
+    """
+    found = find_near_copies(docs, id_column=id_column, text_column=text_column, **options)
+    kept = found.where(F.col(id_column).eqNullSafe(F.col("class_id"))).select(F.col(id_column).alias("_kept")).distinct()
+    return docs.join(kept, docs[id_column].eqNullSafe(kept["_kept"]), "left_semi")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality, sharding, syncmers, token_counts, token_files
+from ledgerlake.llm import byte_bpe, exact_dedup, html_text, mixing, near_dedup, quality, sharding, syncmers, token_counts, token_files
 from ledgerlake.llm.frames import read_table, text_or_empty
 from ledgerlake.session import scratch_path
 
@@ -17,6 +17,12 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, folder, "pages")
+    return html_text.extract_text(pages).select("page_id", "url", "text", "n_chars")
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Interleave all sources so that each gives an equal share of the text while it lasts."""
     docs = read_table(spark, folder, "documents")
