@@ -46,7 +46,7 @@ class BytePairEncoder:
     `words_kept` bounds the memory for encoded words; it doesn't change results.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, words_kept: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, words_kept: int = 1_200_000):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.words_kept = words_kept

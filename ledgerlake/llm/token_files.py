@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.frames import checkpointed, text_or_empty
+from ledgerlake.llm.frames import checkpointed, shuffle_partitions, text_or_empty
 
 SKIPPABLE = 0x184D2A5E  # magic number of the seek table's frame
 DOCUMENTS = 0x184D2A50  # of the frame with the documents' ids
 SEEKABLE = 0x8F92EAB1  # last four bytes of a seekable file
 CHECKSUMS = 0x80  # descriptor bit: entries have checksums
+MARK = "\x01"  # stands between words that are encoded in one go
 NO_ID = -(2**63)  # stands for a null document id
 
 
@@ -49,10 +50,14 @@ class WordTokenizer:
     memory and doesn't change results.
     """
 
-    def __init__(self, content: str, words_kept: int = 600_000):
+    def __init__(self, content: str, words_kept: int = 1_200_000):
         self.tokenizer = Tokenizer.from_str(content)
         self.words: dict[str, bytes] = {"": b""}
         self.words_kept = words_kept
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, text: str) -> bytes:
         words = text.split(" ")
@@ -61,9 +66,16 @@ class WordTokenizer:
         except KeyError:
             if len(self.words) > self.words_kept:
                 self.words = {"": b""}
-            new = list(set(words).difference(self.words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.words[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+            new = sorted(set(words).difference(self.words))
+            marked = [word for word in new if MARK in word or len(self.mark) != 1]
+            self.words.update((word, self._encode(word).tobytes()) for word in marked)
+            plain = [word for word in new if word not in self.words]
+            ids = self._encode(f" {MARK} ".join(plain))
+            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * 4
+            content, start = ids.tobytes(), 0
+            for word, end in zip(plain, ends.tolist()):
+                self.words[word] = content[start:end]
+                start = end + 4
             return b"".join(map(self.words.__getitem__, words))
 
 
@@ -78,7 +90,7 @@ class TokenFileWriter:
 
     def __init__(self, out):
         self.out, self.doc_ids, self.counts, self.entries = out, [], [], []
-        self.compress = zstandard.ZstdCompressor(level=3).compress
+        self.compress = zstandard.ZstdCompressor(level=1).compress
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
         frame = self.compress(ids)
@@ -204,5 +216,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
     ``start`` counts the ids of all documents before it, ``n_tokens`` its own, and
     ``ids_crc32`` is the checksum of its ids' bytes. Every frame is read and verified.
     """
-    spread = files.select("path", "start").repartition("path")
+    # A number of its own, or the few small rows would be read by one task.
+    spread = files.select("path", "start").repartition(shuffle_partitions(files.sparkSession), "path")
     return spread.mapInArrow(_read_part, "doc_id long, start long, n_tokens long, ids_crc32 long")

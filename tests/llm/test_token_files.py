@@ -20,7 +20,7 @@ def test_words_encode_as_whole_texts_do(tokenizer_file):
     library, rng = Tokenizer.from_file(tokenizer_file), random.Random(3)
     own = WordTokenizer(library.to_str(), words_kept=300)
     for _ in range(4000):
-        letters = rng.choice(["ab ", "aA' s", "éèaou ñ", "日本語", "0123 \n\t", "́ab👍🏽 ", "Σσς ΑΒ", "a \n\x1c\x85　\xa0"])
+        letters = rng.choice(["ab ", "a\x01! ", "aA' s", "éèaou ñ", "日本語", "0123 \n\t", "́ab👍🏽 ", "Σσς ΑΒ", "a \n\x1c\x85　\xa0"])
         text = "".join(rng.choice(letters) for _ in range(rng.randint(0, 30)))
         assert own.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
 
