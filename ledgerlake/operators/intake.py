@@ -130,21 +130,9 @@ def successful_uris(processed: DataFrame) -> DataFrame:
 FACT_COLUMNS = ["file_uri", "file_name", "modified_at", "entity", "_header", "_rows", "_long_row", "_empty"]
 
 
-def first_files(files: DataFrame, max_files: int | None) -> DataFrame:
-    """The first ``max_files`` files in listing (path) order, or all of them.
-
-    A limit on how many files one pass takes; it applies before the
-    already-processed check, so skipped files count towards it."""
-    if max_files is None:
-        return files
-    return files.orderBy("file_uri").limit(max_files)
-
-
-def loader_decisions(
-    landing: DataFrame, processed: DataFrame, force: bool = False, max_files: int | None = None
-) -> DataFrame:
+def loader_decisions(landing: DataFrame, processed: DataFrame, force: bool = False) -> DataFrame:
     """What the loader does with each ``.csv`` landing file, and why."""
-    csv = first_files(landing.where(_csv_name(F.col("file_name"))), max_files)
+    csv = landing.where(_csv_name(F.col("file_name")))
     source = F.lower(F.substring_index(F.col("file_name"), "_", 1))
     facts = file_facts(csv.withColumn("_source", source)).drop("entity").withColumnRenamed("_source", "entity")
     return decide(facts.select(*FACT_COLUMNS), processed, force)
@@ -266,13 +254,6 @@ def csv_scan(landing: DataFrame) -> DataFrame:
     return L.csv_rows(admissible_files(landing))
 
 
-def rows_as_table(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Spread the ``fields`` map into one text column per name."""
-    return rows.select(
-        "file_uri", "line", *[F.col("fields").getItem(c).alias(c) for c in columns]
-    )
-
-
 def pending_files(landing: DataFrame, processed: DataFrame) -> DataFrame:
     csv = landing.where(_csv_name(F.col("file_name")))
     ledger = processed.groupBy("file_uri").agg(
@@ -303,13 +284,15 @@ def ledger_file_status(processed: DataFrame) -> DataFrame:
 
 
 def stamp_lineage(rows: DataFrame, batches: DataFrame, run_id: str | None, columns: list[str]) -> DataFrame:
-    """Raw rows with the four lineage columns; one batch and time per file.
+    """Raw rows, one text column per name in ``columns``, with the four lineage
+    columns; one batch and time per file. Values stay in their ``fields`` map until
+    here, so no name in a file's header can clash with a column of the loader.
 
     The batch table has one row per loaded file; adaptive execution
     broadcasts it when its measured size allows."""
     joined = rows.join(batches, ["file_uri"], "inner")
     return joined.select(
-        *[F.col(c) for c in columns],
+        *[F.col("fields").getItem(c).alias(c) for c in columns],
         F.col("file_uri").alias("source_file_name"),
         "batch_id",
         F.lit(run_id).cast("string").alias("pipeline_run_id"),

@@ -20,15 +20,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import checkpoint_root
+
 # A group larger than this many rows is ranked by the distributed path.
 HOT_GROUP_ROWS = 2_000_000
 # Fraction of rows sampled to find hot groups; a hot group shows up with about
 # HOT_GROUP_ROWS * SAMPLE_FRACTION sampled rows.
 SAMPLE_FRACTION = 0.001
-# Hot groups are collected to the driver; their number is at most
-# rows / HOT_GROUP_ROWS, and this caps the list (beyond it the window path
-# still gives exact ranks).
-MAX_HOT_GROUPS = 10_000
 
 
 def newest_first(order_columns: Sequence[str]) -> list[Column]:
@@ -47,6 +45,9 @@ def distributed_rank(
     sort_key = [F.col(c).asc_nulls_first() for c in partition_columns] + newest_first(order_columns)
     ordered = df.repartitionByRange(slices, *sort_key).sortWithinPartitions(*sort_key)
     ordered = ordered.withColumns({"_slice": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+    # Positions are counted and looked up below: written once, both see the same ones.
+    checkpoint_root(df.sparkSession)
+    ordered = ordered.checkpoint()
     group = [F.col(c) for c in partition_columns]
     spans = ordered.groupBy(*partition_columns, "_slice").agg(
         F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_n")
@@ -93,7 +94,8 @@ def hot_groups(
     threshold = max(1, int(hot_rows * sample_fraction))
     sample = df.select(*partition_columns).sample(fraction=sample_fraction, seed=17)
     heavy = sample.groupBy(*partition_columns).count().where(F.col("count") >= threshold)
-    rows = heavy.orderBy(F.col("count").desc()).limit(MAX_HOT_GROUPS).collect()
+    # At most rows / HOT_GROUP_ROWS groups.
+    rows = heavy.collect()
     return [tuple(r[c] for c in partition_columns) for r in rows]
 
 

@@ -6,12 +6,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import quality_jobs, warehouse_jobs
 from ledgerlake.jobs.context import Warehouse
 from ledgerlake.operators import history as hist
+from ledgerlake.operators import thresholds
 from ledgerlake.operators.quality import RUN
 from ledgerlake.operators.upsert import upsert
 from ledgerlake.plans.run import NightlyRun
@@ -119,10 +121,9 @@ def test_nightly_run_end_to_end_and_rerun(spark, sf0001):
 def test_gate_stops_before_history(spark, sf0001):
     warehouse = tempfile.mkdtemp(prefix="warehouse-")
     run = NightlyRun(spark, sf0001, warehouse, "run-gated", dt.datetime(2026, 5, 1, 2, 0), dt.date(2026, 5, 1))
-    report = [(r["stage"], r["status"]) for r in run.execute().collect()]
-    stages = [s for s, _ in report]
-    if ("gate", "GATE_FAILED") in report:
-        assert "history" not in stages
+    with pytest.raises(thresholds.GateFailed):
+        run.execute()
+    assert [(row[1], row[2]) for row in run.report][-1] == ("gate", "GATE_FAILED")
 
 
 def test_approximate_reports_within_bounds(spark, sf001):

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import keys, masking, numeric, text
-from ledgerlake.operators import intake, quality, thresholds
+from ledgerlake.operators import intake, quality, ranking, thresholds
 from ledgerlake.operators.upsert import upsert
+from ledgerlake.plans import loader
+from ledgerlake.sources import landing as L
 from ledgerlake.sources.tables import align_raw
 from ledgerlake.specs import CUSTOMERS, SALES, STORES
 
@@ -432,14 +434,51 @@ def test_rule_tags_same_when_keys_take_the_hot_path(spark, monkeypatch, sf0001):
     assert Counter(tuple(r) for r in split) == Counter(tuple(r) for r in normal)
 
 
-def test_file_limit_takes_first_files_in_listing_order(spark):
-    files = [(f"customers_delta_2026050{i}.csv", f"{CUST_HEADER}\n{CUST_ROW}\n") for i in range(1, 6)]
+def test_fields_of_any_length_and_empty_first_fields_stay_in_place(spark):
+    long = "x" * 100_000
+    rows = [(",a,b", ["", "a", "b"]), (f'"{long}",""', [f'"{long}"', '""']), ('"a,""b""",c', ['"a,""b"""', "c"]), (",", ["", ""])]
+    found = spark.createDataFrame([(line,) for line, _ in rows], "line string").select(L.split_fields(F.col("line"))).collect()
+    assert [row[0] for row in found] == [fields for _, fields in rows]
+
+
+def test_over_long_row_with_an_empty_first_field_is_found(spark):
+    content = spark.createDataFrame([("a,b\n,1,2\n",), ("a,b\n,1\n",)], "content string")
+    assert [r[0] for r in content.select(L.has_long_row(F.col("content"), F.lit(2))).collect()] == [True, False]
+
+
+def _load(spark, warehouse, files, force=False):
     landing = _landing(spark, files)
-    done = spark.createDataFrame([("/in/customers_delta_20260501.csv", "SUCCESS", T0, "b")], "file_uri string, status string, processed_timestamp timestamp, batch_id string")
-    got = {r["file_uri"].rsplit("/", 1)[-1]: r["status"] for r in intake.loader_decisions(landing, done, max_files=3).collect()}
-    # The limit applies before the already-processed check, so the skipped file counts.
-    assert got == {
-        "customers_delta_20260501.csv": "SKIPPED",
-        "customers_delta_20260502.csv": "SUCCESS",
-        "customers_delta_20260503.csv": "SUCCESS",
-    }
+    done = spark.createDataFrame([], "file_uri string, status string, processed_timestamp timestamp, batch_id string")
+    return loader.run_loader(spark, landing, done, warehouse, "run", T0, force=force)
+
+
+def test_reloading_a_file_that_has_only_a_header_leaves_no_old_rows(spark, tmp_path):
+    name = "customers_delta_20260501.csv"
+    _load(spark, str(tmp_path), [(name, f"{CUST_HEADER}\n{CUST_ROW}\n")])
+    assert spark.read.parquet(f"{tmp_path}/customers_raw").count() == 1
+    other = ("customers_delta_20260502.csv", f"{CUST_HEADER}\n{CUST_ROW}\n")
+    _load(spark, str(tmp_path), [(name, f"{CUST_HEADER}\n"), other], force=True)
+    left = spark.read.parquet(f"{tmp_path}/customers_raw").select("source_file_name").collect()
+    assert [r[0].rsplit("/", 1)[-1] for r in left] == [other[0]]
+
+
+def test_file_columns_named_like_the_loaders_own_are_harmless(spark, tmp_path):
+    header, row = f"{CUST_HEADER},batch_id,line,file_uri", f"{CUST_ROW},theirs,7,u"
+    _load(spark, str(tmp_path), [("customers_delta_20260501.csv", f"{header}\n{row}\n")])
+    loaded = spark.read.parquet(f"{tmp_path}/customers_raw").first()
+    assert loaded["batch_id"] != "theirs" and loaded["line"] == "7" and loaded["file_uri"] == "u"
+    events = spark.read.parquet(f"{tmp_path}/load_audit_log").orderBy("seq").collect()
+    assert [r["status"] for r in events] == ["STARTED", "SUCCESS"]
+
+
+def test_hot_ranks_do_not_depend_on_exchange_reuse(spark):
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 > 0, F.col("id") % 40).alias("key"), ((F.col("id") * 7919) % 3001).alias("at")
+    )
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = ranking.distributed_rank(rows, ["key"], ["at"], "rank", slices=6).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    plain = ranking.window_rank(rows, ["key"], ["at"], "rank").collect()
+    assert sorted(map(str, ranked)) == sorted(map(str, plain))
