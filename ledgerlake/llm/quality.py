@@ -87,13 +87,17 @@ class Logistic:
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> Logistic:
         model = cls(x[:, 1:].mean(axis=0), x[:, 1:].std(axis=0) + 1e-3, np.zeros(x.shape[1]))
-        z = np.hstack([model._standard(x), np.ones((len(x), 1))]).astype("float64")
-        weights, ridge = np.zeros(z.shape[1]), np.full(z.shape[1], penalty)
+        weights, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
         ridge[-1] = 1e-6
-        for _ in range(steps):  # Newton's method
-            p = _sigmoid(z @ weights)
-            slope = z.T @ (p - y) + ridge * weights
-            weights -= np.linalg.solve((z * (p * (1 - p) + 1e-6)[:, None]).T @ z + np.diag(ridge), slope)
+        for _ in range(steps):  # Newton's method, over blocks of rows to save memory
+            slope, curve = ridge * weights, np.diag(ridge)
+            for start in range(0, len(x), 2048):
+                rows = x[start : start + 2048]
+                z = np.hstack([model._standard(rows), np.ones((len(rows), 1))]).astype("float64")
+                p = _sigmoid(z @ weights)
+                slope += z.T @ (p - y[start : start + 2048])
+                curve += (z * (p * (1 - p) + 1e-6)[:, None]).T @ z
+            weights = weights - np.linalg.solve(curve, slope)
         model.weights = weights
         return model
 
@@ -178,12 +182,15 @@ def _view_features(texts: pa.Array, languages: pa.Array, sources: pa.Array) -> t
 
 @F.arrow_udf(BinaryType())
 def _features(texts: pa.Array, languages: pa.Array, sources: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes() for row in np.hstack(_view_features(texts, languages, sources))], pa.binary())
+    # Half precision is enough to fit on, and halves what goes to the driver.
+    rows = np.hstack(_view_features(texts, languages, sources)).astype("float16")
+    return pa.array([row.tobytes() for row in rows], pa.binary())
 
 
 def _collect_features(rows: DataFrame, columns: list) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
     found = rows.select("_label", _features(*columns).alias("x")).collect()
-    x = np.array([np.frombuffer(row["x"], "float32") for row in found]).reshape(len(found), VIEW_WIDTHS[0] + VIEW_WIDTHS[1])
+    x = np.array([np.frombuffer(row["x"], "float16") for row in found], "float32")
+    x = x.reshape(len(found), VIEW_WIDTHS[0] + VIEW_WIDTHS[1])
     cut = VIEW_WIDTHS[0]
     return (x[:, :cut], x[:, cut:]), np.array([row["_label"] for row in found], "int64")
 
