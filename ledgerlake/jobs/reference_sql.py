@@ -949,3 +949,27 @@ QUALITY_DASHBOARD_SQL = f"""{_ALL_TAGGED}
 {_check_summary('customers_raw', 'customers_tagged', tuple(c for c, _ in _CUSTOMER_CHECK_TYPES))}
 UNION ALL
 {_check_summary('products_raw', 'products_tagged', _PRODUCT_CODES)}"""
+
+CUSTOMER_COHORTS_SQL = f"""{_FACT},
+firsts AS (SELECT customer_id, CAST(date_trunc('month', min(sale_date)) AS DATE) AS cohort_month FROM fact GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM firsts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, sale_date) AS INTEGER) AS months_since, any_value(cohort_customers) AS cohort_customers,
+  count(DISTINCT customer_id) AS active_customers, count(*) AS total_orders, CAST(sum(sale_amount) AS DECIMAL(38,9)) AS total_sales_amount
+FROM fact JOIN firsts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2"""
+
+_HISTORIES = {"customers": CUSTOMER_HISTORY_SQL, "products": PRODUCT_HISTORY_SQL, "stores": STORE_HISTORY_SQL, "sales": SALES_HISTORY_SQL}
+
+BATCH_TRACE_SQL = f"""{_ALL_TAGGED},
+promised AS (
+  SELECT source_name, batch_id, CAST(sum(coalesce(row_count, 0)) AS BIGINT) AS ledger_rows FROM processed_files
+  WHERE status = 'SUCCESS' AND batch_id IS NOT NULL AND source_name IN ('customers', 'products', 'stores', 'sales') GROUP BY ALL
+),
+checked AS ({" UNION ALL ".join(
+    f"SELECT '{s}' AS source_name, batch_id, count(*) AS n, count(*) FILTER (dq_reason <> '') AS bad FROM {s}_tagged GROUP BY batch_id"
+    for s in _HISTORIES)}),
+kept AS ({" UNION ALL ".join(
+    f"SELECT '{s}' AS source_name, batch_id, count(*) AS n FROM ({sql}) GROUP BY batch_id" for s, sql in _HISTORIES.items())})
+SELECT source_name, batch_id, ledger_rows, coalesce(c.n, 0) AS raw_rows, coalesce(c.bad, 0) AS invalid_rows, coalesce(k.n, 0) AS history_rows,
+  CASE WHEN ledger_rows IS NULL THEN 'NOT_IN_LEDGER' WHEN coalesce(c.n, 0) < ledger_rows THEN 'ROWS_MISSING'
+    WHEN coalesce(c.n, 0) > ledger_rows THEN 'ROWS_EXTRA' ELSE 'MATCH' END AS status
+FROM promised p FULL JOIN checked c USING (source_name, batch_id) LEFT JOIN kept k USING (source_name, batch_id)"""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.jobs.context import Warehouse
-from ledgerlake.operators import approx, reports
+from ledgerlake.operators import approx, cohorts, reports
 from ledgerlake.operators.replay import run_state_replay as replay_runs
 from ledgerlake.operators.replay import silent_drops as find_silent_drops
+from ledgerlake.operators.tracing import trace_batches
+from ledgerlake.specs import SOURCES
 
 
 def history_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -178,3 +180,14 @@ def approx_kpi_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Sales KPIs by customer state with approximate distinct counts."""
     wh = Warehouse(spark, root)
     return approx.approx_kpi_by_state(wh.fact, wh.dims["customers"])
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in later months, and for how much."""
+    return cohorts.customer_cohorts(Warehouse(spark, root).fact)
+
+
+def batch_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Every loaded batch from the ledger through raw table and checks to history."""
+    wh = Warehouse(spark, root)
+    return trace_batches(wh.tables.processed_files, {e: wh.tagged(e) for e in SOURCES}, {e: wh.history(e) for e in SOURCES})
