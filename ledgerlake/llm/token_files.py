@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+import string
 import struct
 import uuid
 import zlib
@@ -24,7 +26,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ledgerlake.llm.frames import checkpointed, shuffle_partitions, text_or_empty
 
@@ -34,6 +36,10 @@ SEEKABLE = 0x8F92EAB1  # last four bytes of a seekable file
 CHECKSUMS = 0x80  # descriptor bit: entries have checksums
 MARK = "\x01"  # stands between words that are encoded in one go
 NO_ID = -(2**63)  # stands for a null document id
+# Common words are Latin letters, then perhaps signs. The apostrophe can belong to either.
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº")
+SIGNS = string.punctuation.replace("'", "")
+COMMON_WORD = re.compile(f"([{LETTERS}]+)([{re.escape(SIGNS)}]*)")
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -47,7 +53,8 @@ class WordTokenizer:
     """Encodes texts with a tokenizers file whose tokens never cross white space.
 
     Words between spaces are encoded once and remembered; `words_kept` bounds that
-    memory and doesn't change results.
+    memory and doesn't change results. If the tokenizer parts letters from signs and
+    ignores case, common words are put together from those two parts.
     """
 
     def __init__(self, content: str, words_kept: int = 1_200_000):
@@ -55,27 +62,68 @@ class WordTokenizer:
         self.words: dict[str, bytes] = {"": b""}
         self.words_kept = words_kept
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        self.letters_only = self._without_preparation()
+
+    def _without_preparation(self) -> Tokenizer | None:
+        """The same model for lower-case letters, which need none of the first steps.
+
+        None if this tokenizer's own steps do anything else to letters and signs.
+        """
+        plain = Tokenizer(self.tokenizer.model)
+        split = pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        plain.pre_tokenizer = pre_tokenizers.Sequence(list(split))
+        first, before = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        probe = f"{LETTERS}{SIGNS}\n{LETTERS}"
+        prepared = f"{LETTERS}{SIGNS} {LETTERS}".lower()
+        if first is None or before is None or first.normalize_str(probe) != prepared:
+            return None
+        pieces = [piece for piece, _ in before.pre_tokenize_str(prepared)]
+        parted = [piece for piece, _ in plain.pre_tokenizer.pre_tokenize_str(f"{LETTERS} {SIGNS} {LETTERS}".lower())]
+        same_mark = plain.encode(MARK, add_special_tokens=False).ids == self.mark
+        return plain if pieces == parted and same_mark else None
+
+    def _learn(self, tokenizer: Tokenizer, words: list[str]) -> None:
+        """Encode words in one go, with marks between them."""
+        if not words:
+            return
+        text = f" {MARK} ".join(words)
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * 4
+        content, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
+            self.words[word] = content[start:end]
+            start = end + 4
+
+    def _learn_all(self, new: set[str]) -> None:
+        known, common, letters, others = self.words, [], set(), set()
+        for word in new:
+            if MARK in word or len(self.mark) != 1:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+                known[word] = np.array(ids, "<u4").tobytes()
+            elif self.letters_only and (parts := COMMON_WORD.fullmatch(word)):
+                start, end = parts[1].lower(), parts[2]
+                common.append((word, start, end))
+                if start not in known:
+                    letters.add(start)
+                if end not in known:
+                    others.add(end)
+            else:
+                others.add(word)
+        self._learn(self.letters_only, list(letters))
+        self._learn(self.tokenizer, list(others))
+        for word, start, end in common:
+            known[word] = known[start] + known[end]
 
     def encode(self, text: str) -> bytes:
+        if self.letters_only:  # for it a line's end is like a space
+            text = text.replace("\n", " ")
         words = text.split(" ")
         try:
             return b"".join(map(self.words.__getitem__, words))
         except KeyError:
             if len(self.words) > self.words_kept:
                 self.words = {"": b""}
-            new = sorted(set(words).difference(self.words))
-            marked = [word for word in new if MARK in word or len(self.mark) != 1]
-            self.words.update((word, self._encode(word).tobytes()) for word in marked)
-            plain = [word for word in new if word not in self.words]
-            ids = self._encode(f" {MARK} ".join(plain))
-            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * 4
-            content, start = ids.tobytes(), 0
-            for word, end in zip(plain, ends.tolist()):
-                self.words[word] = content[start:end]
-                start = end + 4
+            self._learn_all(set(words).difference(self.words))
             return b"".join(map(self.words.__getitem__, words))
 
 
