@@ -94,7 +94,7 @@ def check_results(spark: SparkSession, root: str) -> DataFrame:
 def rule_results(spark: SparkSession, root: str) -> DataFrame:
     """Each active sales threshold evaluated against each run's failures."""
     wh = Warehouse(spark, root)
-    out = thresholds.rule_results(wh.tagged("sales"), SALES.rules, wh.tables.dq_rule_thresholds, "sales")
+    out = thresholds.rule_results(wh.tagged("sales"), SALES.rules, wh.tables.dq_rule_thresholds, "sales", all_runs(wh))
     return out.select(
         RUN, "rule_name", "source_file_name", "severity", "total_records", "failed_records",
         "failed_percentage", "dq_status",

@@ -441,7 +441,13 @@ summaries AS (
 
 SALES_RULE_RESULTS_SQL = f"""{_ALL_TAGGED}, {_source_rules('sales', 'sales_tagged').strip()}
 SELECT pipeline_run_id, rule_name, source_file_name, severity, total_records, failed_records, failed_percentage, dq_status
-FROM sales_status"""
+FROM sales_status
+UNION ALL
+SELECT pipeline_run_id, rule_name, 'NO_FILE_FOR_RUN', severity, 0, 0, 0, 'FAIL'
+FROM (
+  SELECT pipeline_run_id FROM customers_raw UNION SELECT pipeline_run_id FROM products_raw
+  UNION SELECT pipeline_run_id FROM stores_raw EXCEPT SELECT pipeline_run_id FROM sales_raw
+) CROSS JOIN (SELECT DISTINCT rule_name, severity FROM dq_rule_thresholds WHERE source_name = 'sales' AND active_flag)"""
 
 BATCH_SUMMARY_SQL = f"""{_ALL_SUMMARIES}
 SELECT * FROM summaries"""
@@ -713,11 +719,11 @@ def _missing(entity_col: str) -> str:
 
 FILE_CHECKS_SQL = f"""WITH {_FILES}
 SELECT file_uri, entity, load_type, load_date,
-  CASE WHEN pattern_ok AND NOT (empty OR long_row) THEN CAST(len(data) AS BIGINT) END AS row_count,
-  CASE WHEN pattern_ok AND NOT (empty OR long_row) THEN CAST(len(header) AS BIGINT) END AS column_count,
+  CASE WHEN load_date IS NOT NULL AND NOT (empty OR long_row) THEN CAST(len(data) AS BIGINT) END AS row_count,
+  CASE WHEN load_date IS NOT NULL AND NOT (empty OR long_row) THEN CAST(len(header) AS BIGINT) END AS column_count,
   CASE WHEN len(errors) = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
   errors AS error_codes,
-  CASE WHEN pattern_ok AND NOT (empty OR long_row) THEN list_concat(
+  CASE WHEN load_date IS NOT NULL AND NOT (empty OR long_row) THEN list_concat(
       CASE WHEN len(list_filter(header, lambda x: list_contains({_entity_list('drift', 'entity')}, x))) > 0
         THEN ['ALLOWED_SCHEMA_DRIFT_COLUMNS'] ELSE CAST([] AS VARCHAR[]) END,
       CASE WHEN len(list_filter(header, lambda x: NOT list_contains({_entity_list('mandatory', 'entity')}, x)
@@ -725,13 +731,12 @@ SELECT file_uri, entity, load_type, load_date,
         THEN ['UNEXPECTED_EXTRA_COLUMNS'] ELSE CAST([] AS VARCHAR[]) END)
     ELSE CAST([] AS VARCHAR[]) END AS warning_codes
 FROM (
-  SELECT *, CASE WHEN NOT pattern_ok THEN ['INVALID_FILE_NAME_PATTERN'] ELSE list_concat(
-      CASE WHEN load_date IS NULL THEN ['INVALID_LOAD_DATE'] ELSE CAST([] AS VARCHAR[]) END,
+  SELECT *, CASE WHEN NOT pattern_ok THEN ['INVALID_FILE_NAME_PATTERN'] WHEN load_date IS NULL THEN ['INVALID_LOAD_DATE'] ELSE
       CASE WHEN empty OR long_row THEN ['FILE_READ_ERROR'] ELSE list_concat(
         CASE WHEN has_dup THEN ['DUPLICATE_COLUMNS'] ELSE CAST([] AS VARCHAR[]) END,
         CASE WHEN len({_missing('entity')}) > 0 THEN ['MISSING_MANDATORY_COLUMNS'] ELSE CAST([] AS VARCHAR[]) END,
         CASE WHEN len(data) = 0 THEN ['EMPTY_DATAFRAME', 'ROW_COUNT_LESS_THAN_1'] ELSE CAST([] AS VARCHAR[]) END)
-      END) END AS errors
+      END END AS errors
   FROM facts
 )"""
 

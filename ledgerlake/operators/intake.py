@@ -56,7 +56,7 @@ def file_name_parse(landing: DataFrame) -> DataFrame:
 def file_validation(landing: DataFrame) -> DataFrame:
     """One audit row per landing file with status, error and warning codes.
 
-    A name off the pattern skips the content checks; an unreadable file (zero
+    A name off the pattern or with an impossible date skips the content checks; an unreadable file (zero
     bytes, or a row longer than the header) skips the header and row checks.
     """
     return validation_from_facts(file_facts(landing))
@@ -87,22 +87,20 @@ def validation_facts_from_lines(line_facts: DataFrame, empty_files: DataFrame) -
 def validation_from_facts(f: DataFrame) -> DataFrame:
     """File validation from per-file facts (name parts, header, row count,
     long-row and empty flags, header report)."""
-    named = F.col("pattern_ok")
+    named = F.col("pattern_ok") & F.col("load_date").isNotNull()
     unreadable = F.col("_empty") | F.col("_long_row")
     readable = named & ~unreadable
-    errors = F.when(~named, F.array(F.lit("INVALID_FILE_NAME_PATTERN"))).otherwise(
-        F.concat(
-            _arr(F.when(F.col("load_date").isNull(), F.lit("INVALID_LOAD_DATE"))),
-            F.when(
-                unreadable, F.array(F.lit("FILE_READ_ERROR"))
-            ).otherwise(
-                _arr(
-                    F.when(F.size("_duplicate_columns") > 0, F.lit("DUPLICATE_COLUMNS")),
-                    F.when(F.size("_missing_columns") > 0, F.lit("MISSING_MANDATORY_COLUMNS")),
-                    F.when(F.col("_rows") == 0, F.lit("EMPTY_DATAFRAME")),
-                    F.when(F.col("_rows") == 0, F.lit("ROW_COUNT_LESS_THAN_1")),
-                )
-            ),
+    errors = (
+        F.when(~F.col("pattern_ok"), F.array(F.lit("INVALID_FILE_NAME_PATTERN")))
+        .when(F.col("load_date").isNull(), F.array(F.lit("INVALID_LOAD_DATE")))
+        .when(unreadable, F.array(F.lit("FILE_READ_ERROR")))
+        .otherwise(
+            _arr(
+                F.when(F.size("_duplicate_columns") > 0, F.lit("DUPLICATE_COLUMNS")),
+                F.when(F.size("_missing_columns") > 0, F.lit("MISSING_MANDATORY_COLUMNS")),
+                F.when(F.col("_rows") == 0, F.lit("EMPTY_DATAFRAME")),
+                F.when(F.col("_rows") == 0, F.lit("ROW_COUNT_LESS_THAN_1")),
+            )
         )
     )
     warnings = F.when(
