@@ -7,7 +7,10 @@ signature's places the earliest wins, so two signatures agree in a place with a
 equal to the documents' weighted Jaccard similarity, without bias. Late points can't win and
 are never drawn, which makes the cost follow a document's length and not its signature's.
 
-Bands of the signatures find candidates; their texts are then compared in full.
+Bands of the signatures find candidates; their texts are then compared in full. First a few
+pairs of each bucket are, which puts most near copies into classes. Then every other pair of
+a bucket whose documents are not in one class yet is compared too, block by block, so no link
+between documents that share a band is missed.
 """
 
 from __future__ import annotations
@@ -27,6 +30,10 @@ BANDS, ROWS = 25, 5  # finds a pair of similarity 0.8 with probability 0.99995
 PLACES = BANDS * ROWS
 SINGLE_POINTS, POINT_BLOCK = 6, 64  # points drawn one by one, then in blocks
 WORDS_AT_ONCE = 300_000
+BLOCK_ROWS, BLOCK_CHARS = 500, 1_000_000  # of a bucket, compared at once
+CELLS_AT_ONCE = 2_000_000
+
+LINK = StructType([StructField("a", BinaryType()), StructField("b", BinaryType())])
 
 _words: dict[str, int] = {}
 
@@ -178,6 +185,99 @@ def _links(batches):
         last = batch.take(pa.array(np.unique([bucket[-1], part[-1], n - 1])))
 
 
+def _shared_shingles(bags: list[tuple[np.ndarray, np.ndarray]], left: np.ndarray) -> np.ndarray:
+    """Shingles that each of the bags `left` shares with each bag, counted with repeats."""
+    sizes = [int(bag[1].sum()) for bag in bags]
+    count = np.concatenate([bag[1] for bag in bags])
+    copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    # The n-th copy of a shingle is an element by itself, so that bags become sets.
+    element = _mix(np.repeat(np.concatenate([bag[0] for bag in bags]), count) + copy.astype("uint64") * np.uint64(0xD1B54A32D192ED03))
+    row = np.repeat(np.arange(len(bags)), sizes)
+    order = np.argsort(element)
+    element, row = element[order], row[order]
+    starts = np.flatnonzero(np.append(True, element[1:] != element[:-1]))
+    times = np.diff(np.append(starts, len(element)))
+    common = np.repeat(times > 1, times)
+    row, column = row[common], np.repeat(np.cumsum(times > 1) - 1, times)[common]
+    shared = np.zeros((len(left), len(bags)))
+    width = max(1, CELLS_AT_ONCE // len(bags))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        here = slice(*np.searchsorted(column, [first, first + width]))
+        has = np.zeros((len(bags), min(width, int(column[-1]) + 1 - first)), "float32")
+        has[row[here], column[here] - first] = 1
+        shared += has[left] @ has.T
+    return shared
+
+
+def class_links(texts: list[str], roots: list[bytes], left: np.ndarray, threshold: float) -> list[tuple[bytes, bytes]]:
+    """Pairs of classes that tie together all classes with a link from a text of `left`.
+
+    One pair for each class that joins others, however many links there are.
+    """
+    bags = [shingles(text) for text in texts]
+    sizes = np.array([bag[1].sum() for bag in bags], "float64")
+    shared = _shared_shingles(bags, left)
+    near = shared / (sizes[left][:, None] + sizes - shared) >= threshold
+    names, own = np.unique(np.array(roots, "object"), return_inverse=True)
+    joined, found = np.arange(len(names)), []
+    for i, row in zip(left, near):
+        others = np.unique(joined[own[row]])
+        others = others[others != joined[own[i]]]
+        if len(others):
+            found += [(names[own[i]], names[other]) for other in others]
+            joined[np.isin(joined, others)] = joined[own[i]]
+    return found
+
+
+def _links_between(nodes: DataFrame, texts: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
+    """All links between classes whose documents share a band: rows (a, b) of class roots.
+
+    `nodes` has node, root, chars and keys. In a bucket of several classes, each document
+    outside the largest is compared with all others. Large buckets are cut into blocks, and
+    pairs of blocks go to tasks of their own.
+    """
+    banded = nodes.select("node", "root", "chars", F.explode("keys").alias("key"))
+    mixed = (
+        banded.groupBy("key")
+        .agg(F.count("*").alias("n"), *[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("node", "root")])
+        .where("min_root <> max_root")
+    )
+    # Most buckets are a single pair, and that has been compared.
+    done = (mixed["n"] == 2) & (mixed["min_node"] == compared["a"]) & (mixed["max_node"] == compared["b"])
+    rows = checkpointed(banded.join(mixed.join(compared, done, "left_anti").select("key"), "key", "left_semi"))
+    classes = rows.groupBy("key", "root").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
+    plan = classes.groupBy("key").agg(
+        F.max_by("root", "n").alias("largest"),
+        *[F.sum(c).alias(f"all_{c}") for c in ("n", "chars")],
+        *[(F.sum(c) - F.max_by(c, "n")).alias(f"rest_{c}") for c in ("n", "chars")],
+    )
+
+    def blocks(part: str):
+        return F.ceil(F.greatest(F.lit(1), F.col(f"{part}_n") / BLOCK_ROWS, F.col(f"{part}_chars") / BLOCK_CHARS)).cast("int")
+
+    plan = plan.select("key", "largest", blocks("all").alias("across"), blocks("rest").alias("down"))
+    place = F.xxhash64("node")
+    x, y = F.pmod(place, "across").cast("int"), F.pmod(place, "down").cast("int")
+    as_any = F.transform(F.sequence(F.lit(0), F.col("down") - 1), lambda i: F.struct(x.alias("x"), i.alias("y")))
+    as_rest = F.transform(F.sequence(F.lit(0), F.col("across") - 1), lambda i: F.struct(i.alias("x"), y.alias("y")))
+    rest = F.col("root") != F.col("largest")
+    sent = rows.join(plan, "key").select(
+        "key", "node", "root", rest.alias("rest"), F.explode(F.when(rest, F.array_union(as_any, as_rest)).otherwise(as_any)).alias("at")
+    )
+
+    def compare(block: pa.Table) -> pa.Table:
+        left = np.flatnonzero(block["rest"].to_numpy())
+        found = class_links(block["text"].to_pylist(), block["root"].to_pylist(), left, threshold) if len(left) else []
+        return pa.table({name: pa.array([pair[i] for pair in found], pa.binary()) for i, name in enumerate("ab")})
+
+    return (
+        sent.join(texts, "node")
+        .select("key", "at.x", "at.y", "root", "rest", "text")
+        .groupBy("key", "x", "y")
+        .applyInArrow(compare, LINK)
+    )
+
+
 def connected(links: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Smallest member of the component of every node in `links` (a, b): rows (node, root).
 
@@ -212,13 +312,14 @@ def find_near_copies(
 
     Returns one row per input row: the id, ``class_id`` (smallest id in the class), and
     ``class_size``. Equal texts are in one class, null texts count as empty. Links chain: a
-    class holds all documents that links connect. Other columns are not looked at.
+    class holds all documents that links connect. Other columns are not looked at. A link is
+    found if its signatures share a band, which at a similarity of 0.8 all but 1 in 20,000 do.
     """
     # Equal texts are one node, so copies cost no more than one text from here on.
     text = text_or_empty(text_column)
     rows = docs.select(F.col(id_column).alias("id"), F.unhex(F.md5(text)).alias("node"), text.alias("text"))
-    sketches = checkpointed(rows.select("id", "node", _band_keys("text").alias("keys")))
-    nodes = sketches.groupBy("node").agg(F.first("keys").alias("keys"))
+    sketches = checkpointed(rows.select("id", "node", F.char_length("text").alias("chars"), _band_keys("text").alias("keys")))
+    nodes = sketches.groupBy("node").agg(F.first("keys").alias("keys"), F.first("chars").alias("chars"))
     following = F.concat(F.slice("keys", 2, BANDS - 1), F.slice("keys", 1, 1))
     banded = nodes.select("node", F.inline(F.arrays_zip(F.col("keys").alias("key"), following.alias("following"))))
     order = ["key", "following", "node"]
@@ -226,7 +327,7 @@ def find_near_copies(
         banded.select(*order)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_links, StructType([StructField("a", BinaryType()), StructField("b", BinaryType())]))
+        .mapInArrow(_links, LINK)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .where("a <> b")
         .distinct()
@@ -240,8 +341,12 @@ def find_near_copies(
         .where(_text_similarity("text_a", "text_b") >= threshold)
         .select("a", "b")
     )
-    members = sketches.select("id", "node").join(connected(links), "node", "left")
-    members = members.select("id", F.coalesce("root", "node").alias("root"))
+    first = connected(links)
+    rooted = nodes.join(first, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    joined = connected(_links_between(rooted, rows.select("node", "text").dropDuplicates(["node"]), pairs, threshold))
+    final = joined.select(F.col("node").alias("root"), F.col("root").alias("final"))
+    members = sketches.select("id", "node").join(first, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = members.join(final, "root", "left").select("id", F.coalesce("final", "root").alias("root"))
     classes = members.groupBy("root").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
     return members.join(classes, "root").select(F.col("id").alias(id_column), "class_id", "class_size")
 

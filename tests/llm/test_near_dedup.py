@@ -2,8 +2,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import near_dedup
 from ledgerlake.llm.near_dedup import connected, find_near_copies, shingles, signatures, similarity
 
 
@@ -62,6 +64,25 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert found[5000] == texts.index("") and found[None] == texts.index("two")
 
 
+@pytest.mark.parametrize("block_rows", [500, 40])
+def test_a_family_with_similarities_around_the_threshold(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", block_rows)
+    rng = random.Random(3)
+    source = [f"h{i}" for i in range(400)]
+    texts = [" ".join(edited(rng, source, rng.choice((4, 5, 6, 6, 7)))) for _ in range(400)]
+    bags = [Counter(zip(*[text.split()[i:] for i in range(5)])) for text in texts]
+    links = [
+        (i, j) for i, a in enumerate(bags) for j in range(i) if (shared := len(a.keys() & bags[j].keys())) / (len(a) + len(bags[j]) - shared) >= 0.8
+    ]
+    root = list(range(len(texts)))
+    for i, j in links:
+        low, high = sorted((root[i], root[j]))
+        root = [low if x == high else x for x in root]
+    found = find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert 1 < len(set(root)) < len(texts)
+    assert {row["doc_id"]: row["class_id"] for row in found} == dict(enumerate(root))
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(7, i) for i in range(200, 260)]
