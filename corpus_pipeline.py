@@ -1,7 +1,8 @@
 """A corpus made ready for training: judged, deduplicated, mixed and encoded.
 
 Each stage takes the documents that the one before kept, as written to Parquet and read
-again, and returns documents with the same columns; the last returns their token ids.
+again, and returns documents with the same columns; the last returns their token ids and
+their places in the mix.
 """
 
 from __future__ import annotations
@@ -37,9 +38,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers."""
+    """Token ids of every document, as little-endian unsigned 32-bit integers, in mix order.
+
+    Readers may take files in any order, so each row also has its place: sorted by
+    ``mix_slot`` and ``mix_offset``, the documents are the mix.
+    """
     encoded = byte_bpe.encode_documents(docs, tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    return encoded.select("doc_id", "source", byte_bpe.token_count().alias("n_tokens"), "token_ids")
+    order = ["mix_slot", "mix_offset"]
+    placed = mixing.mix_sources(encoded).select(
+        "doc_id", "source", byte_bpe.token_count().alias("n_tokens"), "token_ids", *order
+    )
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 STAGES = [
