@@ -7,6 +7,7 @@ the context of the whole page. The labelled blocks of the main text are then joi
 
 from __future__ import annotations
 
+import bisect
 import functools
 import random
 import re
@@ -23,6 +24,13 @@ from ledgerlake.llm.training_pages import make_page
 
 # Elements whose text is never shown.
 HIDDEN = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "svg", "textarea", "select"}
+HIDDEN_TAG = re.compile(rf"<(/?)({'|'.join(sorted(HIDDEN - {'head', 'script', 'style'}))})(?![\w-])", re.IGNORECASE)
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+# Elements that end a hidden one whose end tag is missing.
+ENDS_HIDDEN = set(
+    "address article aside blockquote body center dd details div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 "
+    "header li main nav ol p pre section table ul".split()
+)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements inside a line of text; all others begin a block.
 INLINE = set(
@@ -54,11 +62,33 @@ def block_vector(path: list[str], text: str, linked: float) -> np.ndarray:
     return found
 
 
+def unclosed(html: str) -> set[tuple[int, int]]:
+    """Line (from 1) and column of each start tag of a hidden element that has no end tag."""
+    starts: dict[str, list[int]] = {}
+    for found in HIDDEN_TAG.finditer(html):
+        own = starts.setdefault(found[2].lower(), [])
+        if not found[1]:
+            own.append(found.start())
+        elif own:
+            own.pop()
+    places = [at for own in starts.values() for at in own]
+    if not places:
+        return set()
+    lines = [0, *(found.end() for found in re.finditer("\n", html))]
+    return {(line := bisect.bisect(lines, at), at - lines[line - 1]) for at in places}
+
+
 class BlockParser(HTMLParser):
-    """Splits a page into blocks (path names, text, share of linked text)."""
+    """Splits a page into blocks (path names, text, share of linked text).
 
-    def __init__(self):
+    End tags may be missing: a head ends with the first thing that can't stand in it, other
+    hidden elements without an end tag reach up to the next block.
+    """
+
+    def __init__(self, html: str = ""):
         super().__init__(convert_charrefs=True)
+        self.unclosed = unclosed(html)
+        self.loose: int | None = None  # place in `open` of the first hidden element without an end tag
         self.open: list[tuple[str, list[str]]] = []
         self.hidden = self.links = 0
         self.blocks: list[tuple[list[str], str, float]] = []
@@ -75,6 +105,10 @@ class BlockParser(HTMLParser):
         self._start_block()
 
     def handle_starttag(self, tag, attrs):
+        if self.loose is not None and tag in ENDS_HIDDEN:
+            self._close_from(self.loose)
+        if self.hidden and (tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self._close("head")
         if tag == "br":
             self.text.append(" ")
         elif tag not in INLINE and tag not in HIDDEN:
@@ -87,6 +121,8 @@ class BlockParser(HTMLParser):
         names = [f".{part}" for part in re.findall(r"[A-Za-z]+", given.lower())]
         self.open.append((tag, [tag, *names]))
         self.hidden += tag in HIDDEN
+        if self.loose is None and self.unclosed and self.getpos() in self.unclosed:
+            self.loose = len(self.open) - 1
         self.links += tag == "a"
 
     def handle_startendtag(self, tag, attrs):
@@ -102,13 +138,20 @@ class BlockParser(HTMLParser):
     def _close(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                for name, _ in self.open[at:]:
-                    self.hidden -= name in HIDDEN
-                    self.links -= name == "a"
-                del self.open[at:]
+                self._close_from(at)
                 return
 
+    def _close_from(self, at: int) -> None:
+        for name, _ in self.open[at:]:
+            self.hidden -= name in HIDDEN
+            self.links -= name == "a"
+        del self.open[at:]
+        if self.loose is not None and self.loose >= at:
+            self.loose = None
+
     def handle_data(self, data):
+        if self.hidden and self.open[-1][0] == "head" and not data.isspace():
+            self._close("head")
         if self.hidden:
             return
         if self.path is None and not data.isspace():
@@ -119,7 +162,7 @@ class BlockParser(HTMLParser):
 
 
 def split_blocks(html: str) -> list[tuple[list[str], str, float]]:
-    parser = BlockParser()
+    parser = BlockParser(html)
     parser.feed(html)
     parser.close()
     parser._end_block()

@@ -18,6 +18,28 @@ def test_blocks_hold_shown_text_with_white_space_reduced():
     assert split_blocks("") == [] and split_blocks("no markup") == [([], "no markup", 0.0)]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<head><title>t</title><body>",
+        "<head><meta charset=utf-8><title>t</title>",
+        "<head><noscript><link href=x><body>",
+        "<head><title>t</title></head><body><noscript><img src=x>",
+        "<body>\n<div><select><option>a<option>b",
+        "<body><select><option>a<div></div><select><option>b</select>",
+        "<body>\n <svg><path d=x>",
+        "<body><noscript>off</noscript><object><param name=x>",
+    ],
+)
+def test_text_after_a_missing_end_tag_stays(start):
+    html = f"<html>{start}<p>One<p>Two<noscript>off</noscript></html>"
+    assert [text for _, text, _ in split_blocks(html)] == ["One", "Two"]
+
+
+def test_text_ends_an_open_head():
+    assert [text for _, text, _ in split_blocks("<head><title>t</title>\nOne<p>Two")] == ["One", "Two"]
+
+
 def test_held_out_blocks_are_labelled_right(labeller):
     rng = random.Random(5)
     pages = [make_page(rng) for _ in range(300)]
