@@ -10,6 +10,7 @@ first sequence whose neighbours are all compatible. Compatibility is memoised by
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import struct
 
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.frames import text_or_empty, without
@@ -43,10 +44,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class BytePairEncoder:
     """Encodes and decodes text by merge ranks.
 
-    `words_kept` bounds the memory for encoded words; it doesn't change results.
+    `words_kept` bounds the memory for encoded words (about 200 bytes each); it doesn't
+    change results.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, words_kept: int = 1_200_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, words_kept: int = 120_000):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.words_kept = words_kept
@@ -154,7 +156,7 @@ class BytePairEncoder:
             pass
         if len(known) > self.words_kept:
             known.clear()
-        if len(self.compatible) > 4 * self.words_kept:
+        if len(self.compatible) > 2 * self.words_kept:
             self.compatible.clear()
         new = set(words).difference(known)
         if not text or text[-1].isspace() or any(not w or w[0].isspace() or w[-1].isspace() for w in (first, *new)):
@@ -169,16 +171,23 @@ class BytePairEncoder:
 
 
 _NEVER = 1 << 40
-_encoders: dict[int, BytePairEncoder] = {}
+_encoders: dict[str, BytePairEncoder] = {}
 
 
-def _encoder(ranks: Broadcast) -> BytePairEncoder:
-    """One encoder per Python worker and vocabulary."""
-    key = hash(frozenset(list(ranks.value.items())[:64])), len(ranks.value)
-    if key not in _encoders:
+def _share(spark: SparkSession, rank_file: str) -> tuple[str, Broadcast]:
+    """The ranks for all workers, with a checksum of the whole file that names them."""
+    with open(rank_file, "rb") as file:
+        checksum = hashlib.sha256(file.read()).hexdigest()
+    return checksum, spark.sparkContext.broadcast(read_ranks(rank_file))
+
+
+def _encoder(shared: tuple[str, Broadcast]) -> BytePairEncoder:
+    """The encoder of a Python worker, made anew when the vocabulary is another one."""
+    checksum, ranks = shared
+    if checksum not in _encoders:
         _encoders.clear()
-        _encoders[key] = BytePairEncoder(ranks.value)
-    return _encoders[key]
+        _encoders[checksum] = BytePairEncoder(ranks.value)
+    return _encoders[checksum]
 
 
 def encode_documents(docs: DataFrame, rank_file: str, text_column: str = "text") -> DataFrame:
@@ -187,7 +196,7 @@ def encode_documents(docs: DataFrame, rank_file: str, text_column: str = "text")
     Null texts count as empty and have no tokens. Special tokens are ordinary text. Rows,
     order and the other columns stay; an earlier column ``token_ids`` is replaced.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    ranks = _share(docs.sparkSession, rank_file)
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
@@ -199,7 +208,7 @@ def encode_documents(docs: DataFrame, rank_file: str, text_column: str = "text")
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``: the bytes that the ids in ``token_ids`` stand for (null: none)."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    ranks = _share(encoded.sparkSession, rank_file)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:

@@ -49,7 +49,7 @@ def _word_hashes(words: list[str]) -> np.ndarray:
     try:
         return np.fromiter(map(_words.__getitem__, words), "uint64", len(words))
     except KeyError:
-        if len(_words) > 500_000:  # bounds the memory; hashes don't depend on it
+        if len(_words) > 120_000:  # bounds the memory; hashes don't depend on it
             _words.clear()
         _words.update((word, xxhash.xxh3_64_intdigest(word)) for word in set(words).difference(_words))
         return np.fromiter(map(_words.__getitem__, words), "uint64", len(words))
@@ -302,6 +302,8 @@ def connected(links: DataFrame, max_rounds: int = 50) -> DataFrame:
         if state == seen:
             break
         seen = state
+    else:
+        raise RuntimeError(f"the classes of near copies are not complete after {max_rounds} rounds")
     return tied.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 

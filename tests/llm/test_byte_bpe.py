@@ -43,3 +43,12 @@ def test_documents_round_trip(spark, rank_file, library):
         assert bytes(row["token_ids"]) == as_bytes(library.encode_ordinary(row["text"] or ""))
         assert bytes(row["decoded"]).decode() == (row["text"] or "")
     assert encode_documents(table.limit(0), rank_file).count() == 0
+
+
+def test_two_vocabularies_in_one_worker(spark, rank_file):
+    other = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    table = spark.createDataFrame([(1, "Größere Wörter, naïve façade 日本語 and plain text")], "doc_id long, text string").coalesce(1)
+    for path in (rank_file, other, rank_file):
+        wanted = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+        row = encode_documents(table, path).first()
+        assert bytes(row["token_ids"]) == as_bytes(wanted.encode_ordinary(row["text"]))
