@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import byte_bpe, exact_dedup, html_text, mixing, near_dedup, quality, sharding, syncmers, token_counts, token_files
+from ledgerlake.llm import (
+    byte_bpe,
+    centroids,
+    exact_dedup,
+    html_text,
+    mixing,
+    near_dedup,
+    neighbours,
+    quality,
+    sharding,
+    syncmers,
+    token_counts,
+    token_files,
+)
 from ledgerlake.llm.frames import read_table, text_or_empty
 from ledgerlake.session import scratch_path
 
@@ -98,3 +111,13 @@ def write_and_read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents have equal texts, white space aside, and which one of them stays."""
     return exact_dedup.find_copies(read_table(spark, folder, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector among sixteen centroids after three rounds."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding")).drop("embedding")
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    return neighbours.find_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
