@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import checkpointed, without
+from ledgerlake.llm.frames import checkpointed, names_kept, without
 
 PIVOTS = 8
 SCALE = 64
@@ -120,6 +120,7 @@ def _moved(placed: DataFrame, centroids: np.ndarray, simplex: Simplex) -> np.nda
     return moved
 
 
+@names_kept
 def cluster_vectors(
     rows: DataFrame,
     clusters: int = 16,

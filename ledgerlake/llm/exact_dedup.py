@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.llm.frames import checkpointed, text_or_empty
+from ledgerlake.llm.frames import checkpointed, names_kept, text_or_empty
 
 # The characters that do not count when texts are compared.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -160,6 +160,7 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
 
 
+@names_kept
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of `docs` that :func:`find_copies` keeps, with all their columns."""
     content = F.sha2(F.translate(text_or_empty(text_column), WHITE_SPACE, ""), 256)

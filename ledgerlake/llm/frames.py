@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,23 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def names_kept(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Leave names that begin with an underscore to an operator's own columns.
+
+    Columns of its input with such names go by others meanwhile, unless an argument names
+    them, and have theirs back in the result.
+    """
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        named = {name for value in (*args, *options.values()) for name in (value if isinstance(value, list) else [value]) if isinstance(name, str)}
+        hidden = {c: f"input {c}" for c in rows.columns if c.startswith("_") and c not in named}
+        result = operator(rows.withColumnsRenamed(hidden), *args, **options)
+        return result.withColumnsRenamed({other: c for c, other in hidden.items()})
+
+    return run
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write `df` to the shared checkpoint folder and cut its lineage there."""
     checkpoint_root(df.sparkSession)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import text_or_empty, without
+from ledgerlake.llm.frames import names_kept, text_or_empty, without
 from ledgerlake.llm.training_pages import make_page
 
 # Elements whose text is never shown.
@@ -296,6 +296,7 @@ def main_texts(pages: list[str], labeller: BlockLabeller) -> list[str]:
     return found
 
 
+@names_kept
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Add ``text``, the main text of each page, and ``n_chars``, its code points.
 

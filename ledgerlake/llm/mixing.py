@@ -18,9 +18,10 @@ import heapq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import running_total, text_or_empty, without
+from ledgerlake.llm.frames import names_kept, running_total, text_or_empty, without
 
-MAX_SOURCES = 10_000
+MAX_SOURCES = 2_000  # their schedule has up to 4 million slots
+DAMPED = 0.5  # power of a source's size that keeps large ones from drowning small ones
 
 
 def whole_weights(weights: dict[str, float], period: int) -> dict[str, int]:
@@ -29,6 +30,11 @@ def whole_weights(weights: dict[str, float], period: int) -> dict[str, int]:
     return {source: max(1, round(weight * period / total)) for source, weight in weights.items()}
 
 
+def period_for(weights: dict[str, float]) -> int:
+    """Slots of a period in which the smallest weight comes out to within a fifth of its share."""
+    return min(40_000, max(1_000, round(2.5 * sum(weights.values()) / min(weights.values()))))
+
+
 def schedule_period(weights: dict[str, int]) -> dict[str, list[int]]:
     """Slots of each source's blocks in one period of sum(weights) slots, earliest deadline first."""
     period = sum(weights.values())
@@ -73,12 +79,14 @@ def plan_mix(blocks: dict[str, int], weights: dict[str, int]) -> list[tuple]:
     return phases
 
 
+@names_kept
 def mix_sources(
     docs: DataFrame,
     weights: dict[str, float] | None = None,
     default_weight: float = 1.0,
     block_chars: int = 20_000,
-    period: int = 1_000,
+    period: int | None = None,
+    size_power: float = 0.0,
     source_column: str = "source",
     text_column: str = "text",
     id_column: str = "doc_id",
@@ -89,7 +97,9 @@ def mix_sources(
     of text that is cut into blocks of `block_chars` characters; a document belongs to the
     block in which it starts, and ``mix_offset`` is its place there. A document longer than
     a block leaves the slots of the blocks it covers empty, so shares count text and not
-    documents. Sources without a weight get `default_weight`; weights must be positive. Null
+    documents. Sources without a weight get `default_weight`, times their number of characters to the
+    power of `size_power`: 0 gives equal shares, 1 the shares they have, `DAMPED` something
+    between. Weights must be positive; in a `period` of slots they become whole numbers. Null
     sources are one source and null texts empty. A document counts one character more than
     it has. All rows stay; earlier columns of these names are replaced. There can be
     `MAX_SOURCES` sources, whose schedule all tasks get (`period` numbers for each phase).
@@ -105,11 +115,14 @@ def mix_sources(
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")
     blocks = {row["_source"]: -(-row["chars"] // block_chars) for row in sizes}
-    wanted = {name: (weights or {}).get(name[1:] if name else None, default_weight) for name in blocks}
+    wanted = {
+        row["_source"]: (weights or {}).get(row["_source"][1:] if row["_source"] else None, default_weight * row["chars"] ** size_power)
+        for row in sizes
+    }
     if any(weight <= 0 for weight in wanted.values()):
         raise ValueError("weights must be positive")
     phases: dict[str, list[tuple]] = {}
-    for source, *phase in plan_mix(blocks, whole_weights(wanted, period)) if blocks else []:
+    for source, *phase in plan_mix(blocks, whole_weights(wanted, period or period_for(wanted))) if blocks else []:
         phases.setdefault(source, []).append(tuple(phase))
     plan = docs.sparkSession.createDataFrame(
         list(phases.items()),

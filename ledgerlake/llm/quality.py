@@ -9,15 +9,16 @@ then calibrate both views and weigh them into one probability, which scores all
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from ledgerlake.llm.frames import text_or_empty, without
+from ledgerlake.llm.frames import checkpointed, names_kept, text_or_empty, without
 
 # Kinds of bytes in UTF-8 text; all other bytes are of kind 0.
 BYTE_KINDS = [
@@ -128,25 +129,23 @@ def _logits(models: tuple[Logistic, Logistic], views: tuple[np.ndarray, np.ndarr
     return np.column_stack([np.ones(len(logits[0])), *logits])
 
 
-def _confident(p: np.ndarray, labels: np.ndarray, count: int, least: float) -> dict[int, int]:
-    """Pseudo-labels for the surest rows, in the proportion of the true labels."""
-    chosen = {}
-    for label, sure in ((1, p), (0, 1 - p)):
-        share = max(1, round(count * np.mean(labels == label)))
-        best = np.argsort(-sure, kind="stable")[:share]
-        chosen |= {int(i): label for i in best if sure[i] >= least}
-    return chosen
+Views = tuple[np.ndarray, np.ndarray]
+Taught = tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]  # for each view: rows and their labels
 
 
 def co_train(
-    views: tuple[np.ndarray, np.ndarray],
+    views: Views,
     labels: np.ndarray,
-    pool: tuple[np.ndarray, np.ndarray],
+    surest: Callable[[tuple[Logistic, Logistic], dict[int, int], float], Taught] | None = None,
     rounds: int = 4,
     per_round: int = 1_500,
     least: float = 0.95,
 ) -> QualityModel:
-    """Fit both views on labelled rows and on what each is sure of in the unlabelled `pool`.
+    """Fit both views on labelled rows and on what each is sure of among unlabelled ones.
+
+    ``surest(models, counts, least)`` looks through all unlabelled rows. For each view it gives
+    those that the other view is surest of, at most ``counts[label]`` of a label (`per_round`
+    more of both together in every round) and none with a certainty under `least`.
 
     Every fifth labelled row is held out for calibration. Without labels of both kinds
     the model gives every document the share of good labels (1 without any).
@@ -155,21 +154,17 @@ def co_train(
     if min(np.bincount(labels[~held], minlength=2)) < 2 or len(set(labels[held])) < 2:
         return QualityModel(None, None, float(labels.mean()) if len(labels) else 1.0)
     known = labels[~held]
-    pseudo: tuple[dict[int, int], dict[int, int]] = ({}, {})
+    taught = tuple((view[:0], known[:0]) for view in views)
     for turn in range(rounds + 1):
-        models = []
-        for view, rows, taught in zip(views, pool, pseudo):
-            x = np.vstack([view[~held], rows[list(taught)]])
-            models.append(Logistic.fit(x, np.concatenate([known, list(taught.values())])))
-        if turn == rounds or not len(pool[0]):
+        models = tuple(
+            Logistic.fit(np.vstack([view[~held], rows]), np.concatenate([known, told])) for view, (rows, told) in zip(views, taught)
+        )
+        if turn == rounds or surest is None:
             break
-        for own, other in ((0, 1), (1, 0)):
-            sure = _confident(_sigmoid(models[own].logit(pool[own])), known, per_round * (turn + 1), least)
-            pseudo[other].clear()
-            pseudo[other].update(sure)
-    held_views = tuple(view[held] for view in views)
-    combined = Logistic.fit(_logits(tuple(models), held_views), labels[held])
-    return QualityModel(tuple(models), combined, float(labels.mean()))
+        counts = {label: max(1, round(per_round * (turn + 1) * np.mean(known == label))) for label in (0, 1)}
+        taught = surest(models, counts, least)
+    combined = Logistic.fit(_logits(models, tuple(view[held] for view in views)), labels[held])
+    return QualityModel(models, combined, float(labels.mean()))
 
 
 def _view_features(texts: pa.Array, languages: pa.Array, sources: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -187,20 +182,44 @@ def _features(texts: pa.Array, languages: pa.Array, sources: pa.Array) -> pa.Arr
     return pa.array([row.tobytes() for row in rows], pa.binary())
 
 
-def _collect_features(rows: DataFrame, columns: list) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    found = rows.select("_label", _features(*columns).alias("x")).collect()
-    x = np.array([np.frombuffer(row["x"], "float16") for row in found], "float32")
-    x = x.reshape(len(found), VIEW_WIDTHS[0] + VIEW_WIDTHS[1])
-    cut = VIEW_WIDTHS[0]
-    return (x[:, :cut], x[:, cut:]), np.array([row["_label"] for row in found], "int64")
+def _as_views(rows: pa.Array | list[bytes]) -> Views:
+    x = np.array([np.frombuffer(row.as_py() if isinstance(row, pa.Scalar) else row, "float16") for row in rows], "float32")
+    x = x.reshape(len(rows), sum(VIEW_WIDTHS))
+    return x[:, : VIEW_WIDTHS[0]], x[:, VIEW_WIDTHS[0] :]
+
+
+def _surest_in(pool: DataFrame):
+    """The search of :func:`co_train` over all rows of `pool` (place, x), which holds their features."""
+
+    def surest(models: tuple[Logistic, Logistic], counts: dict[int, int], least: float) -> Taught:
+        @F.arrow_udf("array<double>")
+        def certain(rows: pa.Array) -> pa.Array:
+            """Log odds of labels 0 and 1 by the first view, then by the second."""
+            good = [model.logit(x) for model, x in zip(models, _as_views(rows))]
+            return pa.array(list(np.column_stack([-good[0], good[0], -good[1], good[1]])), pa.list_(pa.float64()))
+
+        scored = pool.withColumn("certain", certain("x"))
+        # Only numbers are ranked, and ranks above the count are dropped before the shuffle.
+        ranked = scored.select("place", F.posexplode("certain").alias("kind", "sure")).where(F.col("sure") >= np.log(least / (1 - least)))
+        rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("sure"), "place"))
+        allowed = F.when(F.col("kind") % 2 == 0, counts[0]).otherwise(counts[1])
+        chosen = ranked.withColumn("rank", rank).where(F.col("rank") <= max(counts.values())).where(F.col("rank") <= allowed)
+        found = pool.join(F.broadcast(chosen.select("place", "kind")), "place").orderBy("kind", "place").collect()
+        taught = []
+        for view, teacher in ((0, 1), (1, 0)):
+            rows = [row for row in found if row["kind"] // 2 == teacher]
+            taught.append((_as_views([row["x"] for row in rows])[view], np.array([row["kind"] % 2 for row in rows], "int64")))
+        return tuple(taught)
+
+    return surest
 
 
+@names_kept
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
     label_column: str = "quality",
     max_labelled: int = 20_000,
-    max_pool: int = 20_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     language_column: str = "lang",
@@ -209,25 +228,23 @@ def score_quality(
     """Add ``quality_score``, the probability that a document is good, to every row.
 
     `labels` holds ids and 0 / 1 labels (others and nulls don't count). The model is fitted
-    on at most `max_labelled` labelled and `max_pool` other documents, chosen by a hash of
-    their ids; it then scores all rows. Null texts count as empty, null names as a name of
-    their own. An earlier column ``quality_score`` is replaced.
+    on at most `max_labelled` labelled documents, chosen by a hash of their ids, and on what
+    the views teach each other about all the others; it then scores all rows. Null texts count
+    as empty, null names as a name of their own. An earlier column ``quality_score`` is replaced.
     """
     columns = [text_or_empty(text_column), F.col(language_column).cast("string"), F.col(source_column).cast("string")]
-    known = labels.where(F.col(label_column).isin(0, 1)).select(
-        F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("_label")
+    known = (
+        labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull())
+        .groupBy(F.col(id_column).alias("id"))
+        .agg(F.max(F.col(label_column).cast("int")).alias("label"))
     )
-    ids = docs.select(F.col(id_column).alias("_id"))
-    # Both samples are bounded, so every task may have their ids.
-    in_order = [F.xxhash64("_id"), F.col("_id")]
-    labelled = known.join(ids, "_id", "left_semi").groupBy("_id").agg(F.max("_label").alias("_label"))
-    sample = labelled.orderBy(*in_order).limit(max_labelled)
-    others = ids.join(known, "_id", "left_anti").orderBy(*in_order).limit(max_pool).withColumn("_label", F.lit(-1))
-    chosen = F.broadcast(sample.unionByName(others).dropDuplicates(["_id"]))
-    fitted_on = docs.join(chosen, docs[id_column] == chosen["_id"])
-    views, found = _collect_features(fitted_on.orderBy(*in_order), columns)
-    is_known = found >= 0
-    model = co_train(tuple(v[is_known] for v in views), found[is_known], tuple(v[~is_known] for v in views))
+    features = checkpointed(docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column).alias("place"), _features(*columns).alias("x")))
+    # Repeated ids count once. Only ids and labels are sorted, and the chosen ones are few.
+    ids = features.select("id", "place").distinct()
+    sample = known.join(ids, "id").orderBy("place", "id").limit(max_labelled)
+    found = features.join(F.broadcast(sample.select("id", "label")), "id").dropDuplicates(["id"]).orderBy("place", "id").collect()
+    pool = features.join(known, "id", "left_anti").select("place", "x")
+    model = co_train(_as_views([row["x"] for row in found]), np.array([row["label"] for row in found], "int64"), _surest_in(pool))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array, languages: pa.Array, sources: pa.Array) -> pa.Array:

@@ -37,9 +37,9 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Interleave all sources so that each gives an equal share of the text while it lasts."""
+    """Interleave all sources; each one's share goes with the square root of its size."""
     docs = read_table(spark, folder, "documents")
-    return mixing.mix_sources(docs).select("doc_id", "source", "mix_slot", "mix_offset")
+    return mixing.mix_sources(docs, size_power=mixing.DAMPED).select("doc_id", "source", "mix_slot", "mix_offset")
 
 
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:

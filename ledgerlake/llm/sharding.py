@@ -13,7 +13,7 @@ import heapq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import running_total, without
+from ledgerlake.llm.frames import names_kept, running_total, without
 
 
 def schedule_largest_first(items: list[tuple[int, int]], shards: int) -> dict[int, int]:
@@ -43,7 +43,13 @@ def shard_groups(
     numbers the rows of a shard from 0 without gaps, in an order that depends on `key`
     only. Null groups are one group. Columns of these names in `rows` are replaced.
     """
-    rows = without(rows.withColumns({"_group": F.xxhash64(group), "_size": size.cast("long")}), "size", "shard", "slot")
+    # Until they hold the results, these columns hold what the rows are dealt out by.
+    return _shard(rows.withColumns({"shard": F.xxhash64(group), "size": size.cast("long")}), key, shards, lots)
+
+
+@names_kept
+def _shard(rows: DataFrame, key: list[str], shards: int, lots: int) -> DataFrame:
+    rows = without(rows.withColumns({"_group": F.col("shard"), "_size": F.col("size")}), "size", "shard", "slot")
     groups = rows.groupBy("_group").agg(F.sum("_size").alias("_size"))
     total = rows.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
     large = F.col("_size") * 2 * lots > total

@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import text_or_empty, without
+from ledgerlake.llm.frames import names_kept, text_or_empty, without
 
 WORD_START = "▁"  # stands for the space before a word
 
@@ -108,6 +108,7 @@ def _counter(scores: tuple[tuple[str, float], ...]) -> UnigramCounter:
     return UnigramCounter(dict(scores))
 
 
+@names_kept
 def count_tokens(docs: DataFrame, scores: dict[str, float], text_column: str = "text") -> DataFrame:
     """Add ``n_tokens`` and ``n_words``: tokens and words (between white space) of each text.
 

@@ -50,6 +50,13 @@ def test_the_mix_follows_the_weights_and_keeps_all_rows(spark):
         assert abs(chars[source] - 121 * 2_000 * weight / total) < 2_500 + 100_000 * (source == "c")
 
 
+def test_shares_follow_the_root_of_a_source_s_size(spark):
+    rows = [(i, "x" * 999, "large" if i % 101 else "small") for i in range(10_100)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_chars=1_000, size_power=0.5)
+    early = Counter(row["source"] for row in mixed.where("mix_slot < 550").collect())
+    assert abs(early["small"] - 50) <= 1 and abs(early["large"] - 500) <= 1
+
+
 def test_sorting_into_the_mix_keeps_the_table(spark):
     table = spark.range(500).select("id", F.lit("text").alias("text"), (F.col("id") % 3).cast("string").alias("source"))
     assert sorted(in_mix_order(table, id_column="id").collect()) == sorted(table.collect())

@@ -28,5 +28,5 @@ def test_encoded_documents_are_in_mix_order(spark, tmp_path):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = sorted((tmp_path / "out").glob("part-*.parquet"))
     found = [tuple(row.values()) for file in files for row in pq.read_table(file, columns=["mix_slot", "mix_offset", "doc_id"]).to_pylist()]
-    mixed = mixing.mix_sources(docs).select("mix_slot", "mix_offset", "doc_id").collect()
+    mixed = mixing.mix_sources(docs, size_power=mixing.DAMPED).select("mix_slot", "mix_offset", "doc_id").collect()
     assert len(files) > 1 and found == sorted(map(tuple, mixed))

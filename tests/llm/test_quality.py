@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.quality import co_train, score_quality
+from ledgerlake.llm.quality import VIEW_WIDTHS, Logistic, _surest_in, co_train, score_quality
 
 
 def test_views_teach_each_other():
@@ -17,7 +17,17 @@ def test_views_teach_each_other():
         found = y[:, None] * 2.0 - 1 + rng.normal(0, 1, (len(y), 12))
         return np.hstack([np.ones((len(y), 1)), found]).astype("float32")
 
-    model = co_train((view(labels), view(labels)), labels, (view(truth), view(truth)))
+    pool = view(truth), view(truth)
+
+    def surest(models, counts, least):
+        taught = []
+        for own, teacher in ((0, 1), (1, 0)):
+            logits = models[teacher].logit(pool[teacher])
+            rows = np.concatenate([np.argsort(logits)[: counts[0]], np.argsort(-logits)[: counts[1]]])
+            taught.append((pool[own][rows], np.repeat([0, 1], [counts[0], counts[1]])))
+        return tuple(taught)
+
+    model = co_train((view(labels), view(labels)), labels, surest)
     tested = rng.integers(0, 2, 2000)
     assert np.mean((model.score((view(tested), view(tested))) > 0.5) == tested) > 0.97
 
@@ -31,6 +41,23 @@ def test_held_out_documents_are_scored_right(spark, sf01):
     assert np.mean(good >= 0.5) > 0.99 and np.mean(bad < 0.5) > 0.93
 
 
+def test_surest_rows_come_from_the_whole_pool(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(5000, sum(VIEW_WIDTHS))).astype("float16")
+    x[:, [0, VIEW_WIDTHS[0]]] = 1
+    pool = spark.createDataFrame([(i, bytes(row.tobytes())) for i, row in enumerate(x)], "place long, x binary").repartition(6)
+    models = []
+    for width in VIEW_WIDTHS:
+        models.append(Logistic(np.zeros(width - 1), np.ones(width - 1), np.append(rng.normal(size=width - 1), 0.0)))
+    views = x[:, : VIEW_WIDTHS[0]].astype("float32"), x[:, VIEW_WIDTHS[0] :].astype("float32")
+    taught = _surest_in(pool)(tuple(models), {0: 7, 1: 12}, 0.9)
+    for own, teacher in ((0, 1), (1, 0)):
+        logits = models[teacher].logit(views[teacher])
+        rows, told = taught[own]
+        for label, order in ((0, np.argsort(logits)[:7]), (1, np.argsort(-logits)[:12])):
+            assert sorted(map(tuple, rows[told == label])) == sorted(map(tuple, views[own][order]))
+
+
 def test_odd_rows_and_missing_labels(spark):
     rows = [(i, random.Random(i).choice(["good words here", "#### !!!! ####", "", None]), None, "s") for i in range(50)]
     rows += [(None, "no id", "en", None), (1, "again", "en", "s"), (99, "long " * 100_000, None, None)]
