@@ -33,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order in which all sources give equal shares of the text."""
-    return mixing.in_mix_order(docs)
+    """Put the documents in an order in which a source's share goes with the square root of its size."""
+    return mixing.in_mix_order(docs, size_power=mixing.DAMPED)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     encoded = byte_bpe.encode_documents(docs, tokenizer_path("byte_bpe_multi_50k.tiktoken"))
     order = ["mix_slot", "mix_offset"]
-    placed = mixing.mix_sources(encoded).select(
+    placed = mixing.mix_sources(encoded, size_power=mixing.DAMPED).select(
         "doc_id", "source", byte_bpe.token_count().alias("n_tokens"), "token_ids", *order
     )
     return placed.repartitionByRange(*order).sortWithinPartitions(*order)
