@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import text_or_empty, without
+from ledgerlake.llm.frames import forget_later_half, in_small_batches, text_or_empty, without
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = (
@@ -48,7 +48,7 @@ class BytePairEncoder:
     change results.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, words_kept: int = 120_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, words_kept: int = 500_000):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.words_kept = words_kept
@@ -155,9 +155,9 @@ class BytePairEncoder:
         except KeyError:
             pass
         if len(known) > self.words_kept:
-            known.clear()
+            forget_later_half(known)
         if len(self.compatible) > 2 * self.words_kept:
-            self.compatible.clear()
+            forget_later_half(self.compatible)
         new = set(words).difference(known)
         if not text or text[-1].isspace() or any(not w or w[0].isspace() or w[-1].isspace() for w in (first, *new)):
             # White space beside a space belongs to one piece with it.
@@ -196,7 +196,7 @@ def encode_documents(docs: DataFrame, rank_file: str, text_column: str = "text")
     Null texts count as empty and have no tokens. Special tokens are ordinary text. Rows,
     order and the other columns stay; an earlier column ``token_ids`` is replaced.
     """
-    ranks = _share(docs.sparkSession, rank_file)
+    ranks = _share(in_small_batches(docs).sparkSession, rank_file)
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
@@ -208,7 +208,7 @@ def encode_documents(docs: DataFrame, rank_file: str, text_column: str = "text")
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``: the bytes that the ids in ``token_ids`` stand for (null: none)."""
-    ranks = _share(encoded.sparkSession, rank_file)
+    ranks = _share(in_small_batches(encoded).sparkSession, rank_file)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:

@@ -81,5 +81,20 @@ def running_total(rows: DataFrame, group: str, key: list[str], amount: str, tota
     )
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """`rows`, in a session that hands Python at most a few megabytes of them at a time.
+
+    A batch is otherwise bounded by its number of rows, and long texts fill the memory.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return rows
+
+
+def forget_later_half(known: dict) -> None:
+    """Make room in a memory of words: frequent words come early, so the first half stays."""
+    for word in list(known)[len(known) // 2 :]:
+        del known[word]
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import names_kept, text_or_empty, without
+from ledgerlake.llm.frames import in_small_batches, names_kept, text_or_empty, without
 from ledgerlake.llm.training_pages import make_page
 
 # Elements whose text is never shown.
@@ -304,7 +304,7 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     references are decoded and white space inside a block becomes one space. Earlier columns
     of these names are replaced, all rows stay.
     """
-    weights = pages.sparkSession.sparkContext.broadcast(trained_labeller().weights)
+    weights = in_small_batches(pages).sparkSession.sparkContext.broadcast(trained_labeller().weights)
 
     @F.arrow_udf("string")
     def extract(html: pa.Array) -> pa.Array:

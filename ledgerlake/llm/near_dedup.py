@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from ledgerlake.llm.frames import checkpointed, text_or_empty, without
+from ledgerlake.llm.frames import checkpointed, forget_later_half, in_small_batches, text_or_empty, without
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 25, 5  # finds a pair of similarity 0.8 with probability 0.99995
@@ -49,8 +49,8 @@ def _word_hashes(words: list[str]) -> np.ndarray:
     try:
         return np.fromiter(map(_words.__getitem__, words), "uint64", len(words))
     except KeyError:
-        if len(_words) > 120_000:  # bounds the memory; hashes don't depend on it
-            _words.clear()
+        if len(_words) > 300_000:  # bounds the memory; hashes don't depend on it
+            forget_later_half(_words)
         _words.update((word, xxhash.xxh3_64_intdigest(word)) for word in set(words).difference(_words))
         return np.fromiter(map(_words.__getitem__, words), "uint64", len(words))
 
@@ -319,7 +319,7 @@ def find_near_copies(
     """
     # Equal texts are one node, so copies cost no more than one text from here on.
     text = text_or_empty(text_column)
-    rows = docs.select(F.col(id_column).alias("id"), F.unhex(F.md5(text)).alias("node"), text.alias("text"))
+    rows = in_small_batches(docs).select(F.col(id_column).alias("id"), F.unhex(F.md5(text)).alias("node"), text.alias("text"))
     sketches = checkpointed(rows.select("id", "node", F.char_length("text").alias("chars"), _band_keys("text").alias("keys")))
     nodes = sketches.groupBy("node").agg(F.first("keys").alias("keys"), F.first("chars").alias("chars"))
     following = F.concat(F.slice("keys", 2, BANDS - 1), F.slice("keys", 1, 1))

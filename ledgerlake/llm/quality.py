@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from ledgerlake.llm.frames import checkpointed, names_kept, text_or_empty, without
+from ledgerlake.llm.frames import checkpointed, in_small_batches, names_kept, text_or_empty, without
 
 # Kinds of bytes in UTF-8 text; all other bytes are of kind 0.
 BYTE_KINDS = [
@@ -238,7 +238,7 @@ def score_quality(
         .groupBy(F.col(id_column).alias("id"))
         .agg(F.max(F.col(label_column).cast("int")).alias("label"))
     )
-    features = checkpointed(docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column).alias("place"), _features(*columns).alias("x")))
+    features = checkpointed(in_small_batches(docs).select(F.col(id_column).alias("id"), F.xxhash64(id_column).alias("place"), _features(*columns).alias("x")))
     # Repeated ids count once. Only ids and labels are sorted, and the chosen ones are few.
     ids = features.select("id", "place").distinct()
     sample = known.join(ids, "id").orderBy("place", "id").limit(max_labelled)

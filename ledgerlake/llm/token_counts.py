@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import names_kept, text_or_empty, without
+from ledgerlake.llm.frames import in_small_batches, names_kept, text_or_empty, without
 
 WORD_START = "▁"  # stands for the space before a word
 
@@ -114,7 +114,7 @@ def count_tokens(docs: DataFrame, scores: dict[str, float], text_column: str = "
 
     Null and empty texts have none. An earlier column of either name is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(scores.items()))
+    shared = in_small_batches(docs).sparkSession.sparkContext.broadcast(tuple(scores.items()))
 
     @F.arrow_udf("struct<tokens: long, words: long>")
     def count(texts: pa.Array) -> pa.Array:
