@@ -32,11 +32,11 @@ def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None = None) -> dt
 class Warehouse:
     """Plans for every stage derived from one folder of input tables."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: dt.date | str | None = None):
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.date | str | None = None, tables: Tables | None = None):
         self.spark = spark
         self.root = root
         self.as_of = resolve_as_of(spark, as_of)
-        self.tables = Tables(spark, root)
+        self.tables = tables or Tables(spark, root)
         self._tagged: dict[str, DataFrame] = {}
         self._history: dict[str, DataFrame] = {}
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.session import apply_job_settings
@@ -105,3 +105,15 @@ class Tables:
             "products": self.products_raw,
             "stores": self.stores_raw,
         }
+
+
+class ChosenRows(Tables):
+    """The same tables with only those raw rows that meet a condition on their lineage."""
+
+    def __init__(self, tables: Tables, condition: Column):
+        super().__init__(tables.spark, tables.root)
+        self.all_rows = tables
+        self.condition = condition
+
+    def raw(self, entity: str) -> DataFrame:
+        return self.all_rows.raw(entity).where(self.condition)
