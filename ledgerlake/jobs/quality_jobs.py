@@ -15,6 +15,8 @@ from ledgerlake.jobs.context import Warehouse
 from ledgerlake.operators import quality, thresholds
 from ledgerlake.operators.quality import RUN
 from ledgerlake.operators.ranking import duplicate_rank
+from ledgerlake.plans.quality_store import store_quality, stored_counts
+from ledgerlake.session import scratch_path
 from ledgerlake.specs import CUSTOMERS, ENTITIES, PRODUCTS, SALES, SALES_LEGACY_RULES, SOURCES
 
 
@@ -246,6 +248,14 @@ def dq_summaries(wh: Warehouse) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def quality_store(spark: SparkSession, root: str) -> DataFrame:
+    """Check every run of all four sources, store the results, and report what is stored."""
+    wh, path = Warehouse(spark, root), scratch_path(spark, "quality")
+    for source in SOURCES:
+        store_quality(spark, path, source, wh.tagged(source), wh.tables.dq_rule_thresholds)
+    return stored_counts(spark, path, SOURCES)
+
+
 def dq_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Per-table check summaries, newest first, for a quality dashboard."""
     out = dq_summaries(Warehouse(spark, root))
