@@ -29,7 +29,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 25, 5  # finds a pair of similarity 0.8 with probability 0.99995
 PLACES = BANDS * ROWS
 SINGLE_POINTS, POINT_BLOCK = 6, 64  # points drawn one by one, then in blocks
-WORDS_AT_ONCE = 300_000
+WORDS_AT_ONCE = 40_000
 BLOCK_ROWS, BLOCK_CHARS = 500, 1_000_000  # of a bucket, compared at once
 CELLS_AT_ONCE = 2_000_000
 
@@ -49,7 +49,7 @@ def _word_hashes(words: list[str]) -> np.ndarray:
     try:
         return np.fromiter(map(_words.__getitem__, words), "uint64", len(words))
     except KeyError:
-        if len(_words) > 300_000:  # bounds the memory; hashes don't depend on it
+        if len(_words) > 200_000:  # bounds the memory; hashes don't depend on it
             forget_later_half(_words)
         _words.update((word, xxhash.xxh3_64_intdigest(word)) for word in set(words).difference(_words))
         return np.fromiter(map(_words.__getitem__, words), "uint64", len(words))
