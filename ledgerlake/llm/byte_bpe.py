@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import forget_later_half, in_small_batches, text_or_empty, without
+from ledgerlake.llm.frames import forget_later_half, in_small_batches, text_or_empty, without, worker_memory
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = (
@@ -171,7 +171,6 @@ class BytePairEncoder:
 
 
 _NEVER = 1 << 40
-_encoders: dict[str, BytePairEncoder] = {}
 
 
 def _share(spark: SparkSession, rank_file: str) -> tuple[str, Broadcast]:
@@ -184,10 +183,7 @@ def _share(spark: SparkSession, rank_file: str) -> tuple[str, Broadcast]:
 def _encoder(shared: tuple[str, Broadcast]) -> BytePairEncoder:
     """The encoder of a Python worker, made anew when the vocabulary is another one."""
     checksum, ranks = shared
-    if checksum not in _encoders:
-        _encoders.clear()
-        _encoders[checksum] = BytePairEncoder(ranks.value)
-    return _encoders[checksum]
+    return worker_memory(f"encoder {checksum}", lambda: BytePairEncoder(ranks.value))
 
 
 def encode_documents(docs: DataFrame, rank_file: str, text_column: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,6 +91,21 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+_held: dict[str, Any] = {}
+
+
+def worker_memory(name: str, make: Callable[[], Any]) -> Any:
+    """What a Python worker keeps from task to task under `name`, made if it isn't there.
+
+    There is room for one name: an operator that runs in a worker of an earlier one frees
+    what that has left behind.
+    """
+    if name not in _held:
+        _held.clear()
+        _held[name] = make()
+    return _held[name]
+
+
 def forget_later_half(known: dict) -> None:
     """Make room in a memory of words: frequent words come early, so the first half stays."""
     for word in list(known)[len(known) // 2 :]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from ledgerlake.llm.frames import checkpointed, forget_later_half, in_small_batches, text_or_empty, without
+from ledgerlake.llm.frames import checkpointed, forget_later_half, in_small_batches, text_or_empty, without, worker_memory
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 25, 5  # finds a pair of similarity 0.8 with probability 0.99995
@@ -35,9 +35,6 @@ CELLS_AT_ONCE = 2_000_000
 
 LINK = StructType([StructField("a", BinaryType()), StructField("b", BinaryType())])
 
-_words: dict[str, int] = {}
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -46,13 +43,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def _word_hashes(words: list[str]) -> np.ndarray:
+    known = worker_memory("word hashes", dict)
     try:
-        return np.fromiter(map(_words.__getitem__, words), "uint64", len(words))
+        return np.fromiter(map(known.__getitem__, words), "uint64", len(words))
     except KeyError:
-        if len(_words) > 200_000:  # bounds the memory; hashes don't depend on it
-            forget_later_half(_words)
-        _words.update((word, xxhash.xxh3_64_intdigest(word)) for word in set(words).difference(_words))
-        return np.fromiter(map(_words.__getitem__, words), "uint64", len(words))
+        if len(known) > 200_000:  # bounds the memory; hashes don't depend on it
+            forget_later_half(known)
+        known.update((word, xxhash.xxh3_64_intdigest(word)) for word in set(words).difference(known))
+        return np.fromiter(map(known.__getitem__, words), "uint64", len(words))
 
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
