@@ -978,3 +978,42 @@ SELECT source_name, batch_id, ledger_rows, coalesce(c.n, 0) AS raw_rows, coalesc
   CASE WHEN ledger_rows IS NULL THEN 'NOT_IN_LEDGER' WHEN coalesce(c.n, 0) < ledger_rows THEN 'ROWS_MISSING'
     WHEN coalesce(c.n, 0) > ledger_rows THEN 'ROWS_EXTRA' ELSE 'MATCH' END AS status
 FROM promised p FULL JOIN checked c USING (source_name, batch_id) LEFT JOIN kept k USING (source_name, batch_id)"""
+
+
+ALSO_BOUGHT_SQL = f"""{_FACT},
+bought AS (SELECT DISTINCT customer_id, product_id FROM fact WHERE customer_id <> 'CUST0000000000'),
+shared AS (
+  SELECT a.product_id, b.product_id AS also_product_id, count(*) AS shared_buyers
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY shared_buyers DESC, also_product_id) AS rank FROM shared)
+SELECT product_id, rank, also_product_id, shared_buyers,
+  (SELECT count(*) FROM bought b WHERE b.product_id = ranked.product_id) AS buyers
+FROM ranked WHERE rank <= 10"""
+
+
+def _versions(entity: str, key: str, extra_filter: str = "") -> str:
+    """Clean rows of a master, numbered from the newest of their load day, with the next day's start."""
+    return f"""{entity}_days AS (
+  SELECT *, CAST(load_timestamp AS DATE) AS day, row_number() OVER (PARTITION BY {key}, CAST(load_timestamp AS DATE)
+    ORDER BY load_timestamp DESC, source_file_name DESC, batch_id DESC, coalesce(pipeline_run_id, '') DESC, row_key DESC) AS place
+  FROM {entity}_tagged WHERE dq_reason = '' {extra_filter}
+),
+{entity}_versions AS (
+  SELECT *, lag(day) OVER w IS NULL AS is_first, lead(day) OVER w AS next_day
+  FROM {entity}_days WHERE place = 1 WINDOW w AS (PARTITION BY {key} ORDER BY day)
+)"""
+
+
+def _in_force(v: str) -> str:
+    return f"(f.sale_date >= {v}.day OR {v}.is_first) AND (f.sale_date < {v}.next_day OR {v}.next_day IS NULL)"
+
+
+SALES_AS_SOLD_SQL = f"""{_FACT}, {_versions('customers', 'customer_id')}, {_versions('products', 'product_id')},
+{_versions('stores', 'store_id', f"AND NOT {_blank('city')} AND NOT {_blank('state')} AND {_LOAD_TYPE_OK} AND {_LINEAGE_OK}")}
+SELECT f.order_id, f.sale_date, f.customer_id, c.city AS customer_city, c.state AS customer_state, f.product_id,
+  p.category AS product_category, p.price_num AS product_price, f.store_id, s.store_name, s.region AS store_region, f.sale_amount
+FROM fact f
+JOIN customers_versions c ON c.customer_id = f.customer_id AND {_in_force('c')}
+JOIN products_versions p ON p.product_id = f.product_id AND {_in_force('p')}
+JOIN stores_versions s ON s.store_id = f.store_id AND {_in_force('s')}"""

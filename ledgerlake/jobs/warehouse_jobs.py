@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.jobs.context import Warehouse
-from ledgerlake.operators import approx, cohorts, reports
+from ledgerlake.operators import approx, baskets, cohorts, reports, versions
 from ledgerlake.operators.replay import run_state_replay as replay_runs
 from ledgerlake.operators.replay import silent_drops as find_silent_drops
 from ledgerlake.operators.tracing import trace_batches
+from ledgerlake.session import scratch_path
 from ledgerlake.specs import SOURCES
 
+MASTERS = ("customers", "products", "stores")
+
 
 def history_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer history: one current typed row per customer."""
@@ -69,20 +72,17 @@ def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Sales KPIs by the customer's state."""
-    wh = Warehouse(spark, root)
-    return reports.sales_by_state(wh.fact, wh.dims["customers"])
+    return reports.sales_by_state(Warehouse(spark, root).described_sales("customers"))
 
 
 def sales_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Sales KPIs by product category."""
-    wh = Warehouse(spark, root)
-    return reports.sales_by_category(wh.fact, wh.dims["products"])
+    return reports.sales_by_category(Warehouse(spark, root).described_sales("products"))
 
 
 def store_performance(spark: SparkSession, root: str) -> DataFrame:
     """Sales KPIs per store with its attributes."""
-    wh = Warehouse(spark, root)
-    return reports.store_performance(wh.fact, wh.dims["stores"])
+    return reports.store_performance(Warehouse(spark, root).described_sales("stores"))
 
 
 def payment_method_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -92,14 +92,12 @@ def payment_method_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_detail(spark: SparkSession, root: str) -> DataFrame:
     """Each fact row with customer, product and store attributes."""
-    wh = Warehouse(spark, root)
-    return reports.sales_detail(wh.fact, wh.dims)
+    return reports.sales_detail(Warehouse(spark, root).described_sales(*MASTERS))
 
 
 def sales_detail_secure(spark: SparkSession, root: str) -> DataFrame:
     """Sales detail with masked names and emails and no keys, coupon, channel or price."""
-    wh = Warehouse(spark, root)
-    return reports.sales_detail_secure(reports.sales_detail(wh.fact, wh.dims))
+    return reports.sales_detail_secure(reports.sales_detail(Warehouse(spark, root).described_sales(*MASTERS)))
 
 
 def customer_masked(spark: SparkSession, root: str) -> DataFrame:
@@ -139,14 +137,12 @@ def mv_daily_customer(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_product_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Daily product rollup with product attributes instead of the surrogate key."""
-    wh = Warehouse(spark, root)
-    return reports.daily_product_enriched(reports.daily_rollup(wh.fact, "mv_daily_product"), wh.dims["products"])
+    return reports.daily_product_enriched(Warehouse(spark, root).described_sales("products"))
 
 
 def daily_store_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Daily store rollup with store attributes instead of the surrogate key."""
-    wh = Warehouse(spark, root)
-    return reports.daily_store_enriched(reports.daily_rollup(wh.fact, "mv_daily_store"), wh.dims["stores"])
+    return reports.daily_store_enriched(Warehouse(spark, root).described_sales("stores"))
 
 
 def reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -178,8 +174,7 @@ def top_products_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_kpi_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Sales KPIs by customer state with approximate distinct counts."""
-    wh = Warehouse(spark, root)
-    return approx.approx_kpi_by_state(wh.fact, wh.dims["customers"])
+    return approx.approx_kpi_by_state(Warehouse(spark, root).described_sales("customers"))
 
 
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
@@ -191,3 +186,19 @@ def batch_trace(spark: SparkSession, root: str) -> DataFrame:
     """Every loaded batch from the ledger through raw table and checks to history."""
     wh = Warehouse(spark, root)
     return trace_batches(wh.tables.processed_files, {e: wh.tagged(e) for e in SOURCES}, {e: wh.history(e) for e in SOURCES})
+
+
+def also_bought(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the ten others that share the most buyers with it."""
+    bought, stored = baskets.buyers(Warehouse(spark, root).fact), scratch_path(spark, "buyers")
+    # Read by both sides of a join and counted: worked out once.
+    bought.write.parquet(stored)
+    return baskets.also_bought(spark.read.parquet(stored))
+
+
+def sales_as_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale with the customer, product and store values in force on its date."""
+    wh, stored = Warehouse(spark, root), scratch_path(spark, "versions")
+    for entity in MASTERS:
+        versions.master_versions(wh.tagged(entity), entity).write.parquet(f"{stored}/{entity}")
+    return versions.sales_as_sold(wh.fact, {e: spark.read.parquet(f"{stored}/{e}") for e in MASTERS})

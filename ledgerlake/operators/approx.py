@@ -58,9 +58,8 @@ def top_products(fact: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("rank", "product_id", "est_quantity")
 
 
-def approx_kpi_by_state(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    rows = fact.join(dim_customer.select("customer_sk", F.col("state").alias("customer_state")), ["customer_sk"], "left")
-    agg = rows.groupBy("customer_state").agg(
+def approx_kpi_by_state(described: DataFrame) -> DataFrame:
+    agg = described.groupBy("customer_state").agg(
         approx_distinct("order_id").alias("total_orders"),
         approx_distinct("customer_id").alias("total_customers"),
         approx_distinct("product_id").alias("total_products"),

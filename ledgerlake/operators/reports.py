@@ -1,9 +1,7 @@
 """Reporting views over the star schema: KPIs, detail, masked views, rollups.
 
-Every fact row matches its three dimensions (the fact keeps only such rows)
-and dimension keys are unique, so a view that needs no dimension attribute
-skips the join instead of paying for it; views that group by a dimension
-attribute join only the dimension they need.
+Views that show or group by a dimension's attributes take fact rows that have them
+already (``star.fact_sales(..., described_by=...)``), so no dimension is joined twice.
 """
 
 from __future__ import annotations
@@ -65,39 +63,6 @@ def kpis(rows: DataFrame, group_columns: Sequence[str], include_stores: bool = T
     return kpi_finish(agg, group_columns, include_stores)
 
 
-def _customer_attrs(dim_customer: DataFrame) -> DataFrame:
-    return dim_customer.select(
-        "customer_sk",
-        F.col("customer_id").alias("customer_id_dim"),
-        F.col("customer_name"),
-        F.col("email").alias("customer_email"),
-        F.col("city").alias("customer_city"),
-        F.col("state").alias("customer_state"),
-    )
-
-
-def _product_attrs(dim_product: DataFrame) -> DataFrame:
-    return dim_product.select(
-        "product_sk",
-        F.col("product_id").alias("product_id_dim"),
-        F.col("product_name"),
-        F.col("category").alias("product_category"),
-        F.col("brand").alias("product_brand"),
-        F.col("price").alias("product_price"),
-    )
-
-
-def _store_attrs(dim_store: DataFrame) -> DataFrame:
-    return dim_store.select(
-        "store_sk",
-        F.col("store_id").alias("store_id_dim"),
-        F.col("store_name"),
-        F.col("city").alias("store_city"),
-        F.col("state").alias("store_state"),
-        F.col("region").alias("store_region"),
-    )
-
-
 SALES_DETAIL_COLUMNS = [
     "sales_sk", "order_id", "sale_date",
     "customer_sk", "customer_id", "customer_name", "customer_email", "customer_city", "customer_state",
@@ -108,17 +73,9 @@ SALES_DETAIL_COLUMNS = [
 ]
 
 
-def sales_detail(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Each fact row with customer, product and store attributes (left joins
-    by surrogate key; identifiers come from the dimension side)."""
-    f = fact.drop("customer_id", "product_id", "store_id")
-    joined = (
-        f.join(_customer_attrs(dims["customers"]), ["customer_sk"], "left")
-        .join(_product_attrs(dims["products"]), ["product_sk"], "left")
-        .join(_store_attrs(dims["stores"]), ["store_sk"], "left")
-        .withColumnsRenamed({"customer_id_dim": "customer_id", "product_id_dim": "product_id", "store_id_dim": "store_id"})
-    )
-    return joined.select(*SALES_DETAIL_COLUMNS)
+def sales_detail(described: DataFrame) -> DataFrame:
+    """Each fact row with customer, product and store attributes."""
+    return described.select(*SALES_DETAIL_COLUMNS)
 
 
 SECURE_DETAIL_COLUMNS = [
@@ -150,27 +107,16 @@ def daily_sales_summary(fact: DataFrame) -> DataFrame:
     return kpis(fact, ["sale_date"])
 
 
-def sales_by_state(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    rows = fact.join(dim_customer.select("customer_sk", F.col("state").alias("customer_state")), ["customer_sk"], "left")
-    return kpis(rows, ["customer_state"])
+def sales_by_state(described: DataFrame) -> DataFrame:
+    return kpis(described, ["customer_state"])
 
 
-def sales_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    rows = fact.join(dim_product.select("product_sk", F.col("category").alias("product_category")), ["product_sk"], "left")
-    return kpis(rows, ["product_category"])
+def sales_by_category(described: DataFrame) -> DataFrame:
+    return kpis(described, ["product_category"])
 
 
-def store_performance(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
-    stores = dim_store.select(
-        "store_sk",
-        F.col("store_id").alias("_store_id"),
-        "store_name",
-        F.col("city").alias("store_city"),
-        F.col("state").alias("store_state"),
-        F.col("region").alias("store_region"),
-    )
-    rows = fact.join(stores, ["store_sk"], "left").drop("store_id").withColumnRenamed("_store_id", "store_id")
-    return kpis(rows, ["store_id", "store_name", "store_city", "store_state", "store_region"], include_stores=False)
+def store_performance(described: DataFrame) -> DataFrame:
+    return kpis(described, ["store_id", "store_name", "store_city", "store_state", "store_region"], include_stores=False)
 
 
 def payment_method_summary(fact: DataFrame) -> DataFrame:
@@ -220,30 +166,33 @@ _ROLLUP_NAMES = {
 }
 
 
-def daily_rollup(fact: DataFrame, name: str) -> DataFrame:
+def daily_rollup(fact: DataFrame, name: str, shown: Sequence[str] = ()) -> DataFrame:
+    """A daily rollup; ``shown`` are columns that the rollup's keys determine, kept in it."""
     keys, measures = ROLLUPS[name]
     aggs = [F.count(F.lit(1)).alias("total_orders")]
     for m in measures:
         total = F.sum(m)
         total = total.cast("bigint") if m == "quantity" else total.cast(DECIMAL_TYPE)
         aggs.append(total.alias(_ROLLUP_NAMES[m]))
-    return fact.groupBy("sale_date", *keys).agg(*aggs)
+    return fact.groupBy("sale_date", *keys, *shown).agg(*aggs)
 
 
-def daily_product_enriched(rollup: DataFrame, dim_product: DataFrame) -> DataFrame:
-    prods = dim_product.select("product_sk", "product_id", "product_name", "category", "brand")
-    joined = rollup.join(prods, ["product_sk"], "left")
-    return joined.select(
-        "sale_date", "product_id", "product_name", "category", "brand",
+def daily_product_enriched(described: DataFrame) -> DataFrame:
+    shown = ["product_id", "product_name", "product_category", "product_brand"]
+    rollup = daily_rollup(described, "mv_daily_product", shown)
+    return rollup.select(
+        "sale_date", "product_id", "product_name",
+        F.col("product_category").alias("category"), F.col("product_brand").alias("brand"),
         "total_orders", "total_quantity", "total_sales_amount",
     )
 
 
-def daily_store_enriched(rollup: DataFrame, dim_store: DataFrame) -> DataFrame:
-    stores = dim_store.select("store_sk", "store_id", "store_name", "city", "state", "region")
-    joined = rollup.join(stores, ["store_sk"], "left")
-    return joined.select(
-        "sale_date", "store_id", "store_name", "city", "state", "region",
+def daily_store_enriched(described: DataFrame) -> DataFrame:
+    shown = ["store_id", "store_name", "store_city", "store_state", "store_region"]
+    rollup = daily_rollup(described, "mv_daily_store", shown)
+    return rollup.select(
+        "sale_date", "store_id", "store_name",
+        F.col("store_city").alias("city"), F.col("store_state").alias("state"), F.col("store_region").alias("region"),
         "total_orders", "total_quantity", "total_sales_amount",
     )
 

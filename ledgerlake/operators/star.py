@@ -1,15 +1,16 @@
 """Star schema: three dimensions and the sales fact.
 
 Surrogate keys are a function of the natural key, so the fact computes its
-dimension keys directly and uses the dimensions only as membership filters
-(left-semi joins on the natural key): a sale whose customer, product or store
-is missing from its dimension is dropped. Semi joins shuffle only the key
-columns of the dimension side, and adaptive execution splits a hot key such
-as the walk-in customer.
+dimension keys directly. One join per dimension, on the natural key, both drops
+the sales whose customer, product or store is missing and brings the attributes
+that a report asks for. Adaptive execution splits a hot key such as the walk-in
+customer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +23,12 @@ DIMENSION_COLUMNS = {
     "stores": ("store_sk", "store_id", ["store_name", "city", "state", "region", "created_date"]),
 }
 
-FACT_COLUMNS = [
-    "sales_sk", "order_id", "customer_sk", "product_sk", "store_sk", "customer_id", "product_id", "store_id",
-    "quantity", "unit_price", "discount_amount", "tax_amount", "sale_amount", "sale_date",
-    "payment_method", "coupon_code", "sale_channel",
-]
+# Dimension columns that reports show, and their names beside a sale.
+ATTRIBUTES = {
+    "customers": {"customer_name": "customer_name", "email": "customer_email", "city": "customer_city", "state": "customer_state"},
+    "products": {"product_name": "product_name", "category": "product_category", "brand": "product_brand", "price": "product_price"},
+    "stores": {"store_name": "store_name", "city": "store_city", "state": "store_state", "region": "store_region"},
+}
 
 
 def dimension(history: DataFrame, entity: str) -> DataFrame:
@@ -45,18 +47,28 @@ def fact_admission(history_sales: DataFrame) -> DataFrame:
     )
 
 
-def with_dimension_match(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Keep the rows whose three natural keys are all in their dimensions."""
+def with_dimension_match(sales: DataFrame, dims: dict[str, DataFrame], described_by: Sequence[str] = ()) -> DataFrame:
+    """Keep the rows whose three natural keys are all in their dimensions.
+
+    Rows also get the attributes of the dimensions named in ``described_by``. A dimension
+    holds a key once, so no sale is repeated.
+    """
     out = sales
-    for entity in ("customers", "products", "stores"):
-        _, key, _ = DIMENSION_COLUMNS[entity]
-        out = out.join(dims[entity].select(key), [key], "left_semi")
+    for entity, (_, key, _) in DIMENSION_COLUMNS.items():
+        if entity in described_by:
+            attributes = [F.col(c).alias(name) for c, name in ATTRIBUTES[entity].items()]
+            out = out.join(dims[entity].select(key, *attributes), [key], "inner")
+        else:
+            out = out.join(dims[entity].select(key), [key], "left_semi")
     return out
 
 
-def fact_sales(history_sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The sales fact: admissible history sales whose three keys are in their dimensions."""
-    matched = with_dimension_match(fact_admission(history_sales), dims)
+def fact_sales(history_sales: DataFrame, dims: dict[str, DataFrame], described_by: Sequence[str] = ()) -> DataFrame:
+    """The sales fact: admissible history sales whose three keys are in their dimensions.
+
+    With ``described_by``, each sale also has the attributes of these dimensions.
+    """
+    matched = with_dimension_match(fact_admission(history_sales), dims, described_by)
     return matched.select(
         surrogate_key("order_id").alias("sales_sk"),
         "order_id",
@@ -66,16 +78,5 @@ def fact_sales(history_sales: DataFrame, dims: dict[str, DataFrame]) -> DataFram
         "customer_id", "product_id", "store_id",
         "quantity", "unit_price", "discount_amount", "tax_amount", "sale_amount", "sale_date",
         "payment_method", "coupon_code", "sale_channel",
+        *[name for entity in described_by for name in ATTRIBUTES[entity].values()],
     )
-
-
-def missing_dimension(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose customer, product or store key is absent from its dimension."""
-    with_flags = sales
-    for entity in ("customers", "products", "stores"):
-        _, key, _ = DIMENSION_COLUMNS[entity]
-        hit = f"_in_{entity}"
-        keys = dims[entity].select(F.col(key).alias(f"_k_{entity}"), F.lit(True).alias(hit))
-        with_flags = with_flags.join(keys, with_flags[key] == keys[f"_k_{entity}"], "left").drop(f"_k_{entity}")
-    cond = F.col("_in_customers").isNull() | F.col("_in_products").isNull() | F.col("_in_stores").isNull()
-    return with_flags.where(cond).drop("_in_customers", "_in_products", "_in_stores")

@@ -482,3 +482,13 @@ def test_hot_ranks_do_not_depend_on_exchange_reuse(spark):
         spark.conf.unset("spark.sql.exchange.reuse")
     plain = ranking.window_rank(rows, ["key"], ["at"], "rank").collect()
     assert sorted(map(str, ranked)) == sorted(map(str, plain))
+
+
+def test_text_after_a_closing_quote_belongs_to_the_field(spark):
+    import csv
+
+    # Made-up lines with text, spaces and quotes behind a quoted part.
+    written = ['"a"x,b', '"a" ,b', '"a,b"c"d,e', '"a""b"c,', '"",x', '""y,"z"']
+    fields = F.transform(L.split_fields(F.col("line")), L.unquote)
+    found = spark.createDataFrame([(line,) for line in written], "line string").select(fields).collect()
+    assert [row[0] for row in found] == [[value or None for value in next(csv.reader([line]))] for line in written]
