@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlake.operators import intake
 from ledgerlake.plans.backfill import backfill
 from ledgerlake.plans.loader import run_loader, store_raw
+from ledgerlake.plans.validation import store_validation
 from ledgerlake.session import scratch_path
 from ledgerlake.sources.tables import Tables
 from ledgerlake.specs import ENTITIES
@@ -29,3 +32,10 @@ def date_backfill(spark: SparkSession, root: str) -> DataFrame:
         store_raw(tables.raw(entity), entity, warehouse)
     files = tables.table("partner_files")
     return backfill(spark, files, BACKFILL_DATES, tables.processed_files, warehouse, "backfill", dt.datetime.now())
+
+
+def validation_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The audit of one validation run over the partner folder: a line for each file, and the run's totals."""
+    files = Tables(spark, root).table("partner_files").where(F.col("file_name") != "")
+    folder, at = scratch_path(spark, "validation"), dt.datetime.now()
+    return store_validation(spark, intake.file_validation(files), files, folder, f"validation-{at:%Y%m%dT%H%M%S}", at)

@@ -84,6 +84,18 @@ def validation_facts_from_lines(line_facts: DataFrame, empty_files: DataFrame) -
     return df.withColumns({f"_{k}": v for k, v in report.items()})
 
 
+def _told(codes: Column, columns: dict[str, Column]) -> Column:
+    """Codes as one text, column codes followed by the names they are about; NULL without codes."""
+
+    def tell(code: Column) -> Column:
+        text = F.when(code == "FILE_READ_ERROR", F.concat(code, F.lit(": no text, or a row with more fields than the header")))
+        for name, about in columns.items():
+            text = text.when(code == name, F.concat(code, F.lit(": ['"), F.array_join(about, "', '"), F.lit("']")))
+        return text.otherwise(code)
+
+    return F.when(F.size(codes) > 0, F.array_join(F.transform(codes, tell), " | "))
+
+
 def validation_from_facts(f: DataFrame) -> DataFrame:
     """File validation from per-file facts (name parts, header, row count,
     long-row and empty flags, header report)."""
@@ -110,13 +122,21 @@ def validation_from_facts(f: DataFrame) -> DataFrame:
             F.when(F.size("_extra_columns") > 0, F.lit("UNEXPECTED_EXTRA_COLUMNS")),
         ),
     ).otherwise(F.array().cast("array<string>"))
+    header = F.array_distinct("_header")
     out = f.select(
         "file_uri", "file_name", "entity", "load_type", "load_date",
         F.when(readable, F.col("_rows")).cast("bigint").alias("row_count"),
         F.when(readable, F.col("_header_size")).cast("bigint").alias("column_count"),
         errors.alias("error_codes"),
         warnings.alias("warning_codes"),
-        "_drift_columns", "_extra_columns",
+        _told(errors, {
+            "DUPLICATE_COLUMNS": F.col("_duplicate_columns"),
+            "MISSING_MANDATORY_COLUMNS": F.filter("_mandatory", lambda c: F.array_contains("_missing_columns", c)),
+        }).alias("errors"),
+        _told(warnings, {
+            "ALLOWED_SCHEMA_DRIFT_COLUMNS": F.filter(header, lambda c: F.array_contains("_drift_columns", c)),
+            "UNEXPECTED_EXTRA_COLUMNS": F.filter(header, lambda c: F.array_contains("_extra_columns", c)),
+        }).alias("warnings"),
     )
     return out.withColumn("status", F.when(F.size("error_codes") == 0, "PASSED").otherwise("FAILED"))
 

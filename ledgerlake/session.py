@@ -46,12 +46,14 @@ def build_session(
 
 # Settings a job applies to whatever session it is given: dates taken from
 # load timestamps are UTC days; tables with a folder for each day are listed by a
-# few tasks, not by one for each folder, and written by all cores even when small.
+# few tasks, not by one for each folder, and written by all cores even when small;
+# Python gets long values, such as whole files, in batches of a bounded size.
 # Only settings that a running session may change belong here.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 

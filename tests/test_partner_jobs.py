@@ -9,6 +9,7 @@ from ledgerlake.jobs import partner_jobs
 from ledgerlake.operators import intake
 from ledgerlake.plans.backfill import backfill
 from ledgerlake.plans.loader import run_loader
+from ledgerlake.plans.validation import FilesRejected, store_validation
 from ledgerlake.sources.tables import Tables
 
 LEDGER = "file_uri string, status string, processed_timestamp timestamp, batch_id string"
@@ -65,3 +66,30 @@ def test_backfill_fails_on_request(spark, tmp_path):
     assert backfill(*args).first()["status"] == "REJECTED"
     with pytest.raises(RuntimeError):
         backfill(*args, fail_on_error=True)
+
+
+def _read(uri):
+    with open(uri.removeprefix("file:"), "rb") as file:
+        return file.read()
+
+
+def test_validation_audit_copies_every_file_unchanged(spark, sf001):
+    files = {r["file_uri"]: r for r in Tables(spark, sf001).table("partner_files").collect() if r["file_name"]}
+    found = partner_jobs.validation_audit(spark, sf001).collect()
+    assert sorted(r["source_uri"] for r in found) == sorted(files)
+    passed = sum(r["status"] == "PASSED" for r in found)
+    for r in found:
+        assert _read(r["target_uri"]) == files[r["source_uri"]]["content"].encode()
+        assert (r["passed_files"], r["failed_files"]) == (passed, len(found) - passed)
+        assert (r["errors"] is None) == (r["status"] == "PASSED")
+
+
+def test_validation_names_columns_and_fails_on_request(spark, tmp_path):
+    header = HEADER.replace("city,state,", "").replace("store_name", "zone,manager_name,store_name,Store_Name,alley")
+    broken = _stores(spark, {"stores_full_20260101.csv": 1}).withColumn("content", F.lit(f"{header}\nS1\n"))
+    args = (spark, intake.file_validation(broken), broken, str(tmp_path), "run", dt.datetime(2026, 1, 5))
+    line = store_validation(*args).first()
+    assert line["errors"] == "DUPLICATE_COLUMNS: ['store_name'] | MISSING_MANDATORY_COLUMNS: ['city', 'state']"
+    assert line["warnings"] == "ALLOWED_SCHEMA_DRIFT_COLUMNS: ['manager_name'] | UNEXPECTED_EXTRA_COLUMNS: ['zone', 'alley']"
+    with pytest.raises(FilesRejected):
+        store_validation(*args, fail_if_rejected=True)
