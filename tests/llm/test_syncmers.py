@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.syncmers import RUN, UNIT, fingerprint_documents, likeness, with_anchors
+from ledgerlake.llm.syncmers import RUN, UNIT, fingerprint_documents, likeness, with_anchors, with_shared_places
 
 
 def rows_for_test():
@@ -51,3 +51,33 @@ def test_likeness_follows_the_shared_share_of_a_text(spark):
     near = {r["doc_id"]: r["near"] for r in fingerprint_documents(table).withColumn("near", likeness("anchors", "next_anchors")).collect()}
     assert 0.3 < near[1] < 0.7 and near[2] < 0.05
     assert fingerprint_documents(table.limit(0)).count() == 0
+
+
+def test_likeness_is_the_exact_share_of_common_anchors(spark):
+    for row in fingerprint_documents(spark.createDataFrame(rows_for_test(), "doc_id long, text string, x string")).withColumn(
+        "near", likeness("anchors", "next_anchors")
+    ).collect():
+        own, following = set(row["anchors"]), set(row["next_anchors"])
+        assert row["near"] == (2 * len(own & following) / (len(own) + len(following)) if own or following else 1)
+
+
+def test_a_short_passage_is_located_in_very_long_texts(spark):
+    """Made-up texts of 12,000 words that share 60 of them, at different places."""
+    words = [hashlib.md5(str(i).encode()).hexdigest()[:7] for i in range(24_000)]
+    passage = [f"shared{i}" for i in range(60)]
+    one, other = words[:12_000], words[12_000:]
+    one[500:500], other[9000:9000] = passage, passage
+    rows = spark.createDataFrame([(" ".join(one), " ".join(other))], "one string, other string")
+    found = with_anchors(with_anchors(rows, "one", "places_a", "a"), "other", "places_b", "b")
+    row = with_shared_places(found, "a", "b", "shared").first()
+    assert len(row["shared"]) > 15
+    units = {row["places_a"][a] - row["places_b"][b] for a, b in row["shared"]}
+    assert len(units) == 1  # all at one distance: a single passage
+    expected = {h: i for i, h in reversed(list(enumerate(row["b"])))}
+    assert [tuple(p) for p in row["shared"]] == [(i, expected[h]) for i, h in enumerate(row["a"]) if h in expected]
+
+
+def test_text_without_spaces_keeps_its_anchors_when_a_character_is_put_before_it(spark):
+    text = "".join(chr(0x4E00 + i * 7919 % 5000) for i in range(400))
+    table = spark.createDataFrame([(1, text), (2, "日" + text)], "doc_id long, text string")
+    assert fingerprint_documents(table).select(likeness("anchors", "next_anchors")).first()[0] > 0.97
