@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.frames import shuffle_partitions, text_or_empty
 
-UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"  # Thai, Lao, kana, Han
-UNIT = rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,4}}"
+# Up to four letters of alphabets below U+0E00; of Thai, Chinese, Japanese and the rest, one.
+UNIT = r"[\x21-\u0DFF]{1,4}|\S"
 RUN = 8
 MAX_RANGES = 1_000
 END = 2**63 - 1  # stands after the last unit, above every hash
@@ -31,12 +31,11 @@ def with_anchors(rows: DataFrame, text: str, positions: str, hashes: str) -> Dat
     units = F.transform(F.regexp_extract_all(text, F.lit(UNIT), F.lit(0)), lambda unit: F.xxhash64(unit))
     ended = F.concat(units, F.array_repeat(F.lit(END), RUN - 1))
 
-    def is_anchor(at: Column) -> Column:
-        edge = F.least(F.get("_units", at), F.get("_units", at + RUN - 1))
-        return F.array_min(F.slice("_units", at + 1, RUN)) == edge
+    def run(at: Column) -> list[Column]:
+        return [F.get("_units", at + i) for i in range(RUN)]  # a slice would copy all units
 
-    def run_hash(at: Column) -> Column:
-        return F.xxhash64(F.slice("_units", at + 1, RUN)).bitwiseAND(F.lit(2**32 - 1))
+    def is_anchor(at: Column) -> Column:
+        return F.least(*run(at)) == F.least(F.get("_units", at), F.get("_units", at + RUN - 1))
 
     places = F.when(F.size("_units") < RUN, F.array().cast("array<int>")).otherwise(
         F.sequence(F.lit(0), F.size("_units") - RUN)
@@ -44,7 +43,7 @@ def with_anchors(rows: DataFrame, text: str, positions: str, hashes: str) -> Dat
     return (
         rows.withColumn("_units", ended)
         .withColumn(positions, F.filter(places, is_anchor))
-        .withColumn(hashes, F.transform(positions, run_hash))
+        .withColumn(hashes, F.transform(positions, lambda at: F.xxhash64(*run(at)).bitwiseAND(F.lit(2**32 - 1))))
         .drop("_units")
     )
 
