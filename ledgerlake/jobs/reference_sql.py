@@ -212,7 +212,8 @@ _MASTERS = ",".join([
 
 
 def _sk(col: str) -> str:
-    return f"CAST(('0x' || substr(md5({col}), 1, 15)) AS BIGINT)"
+    high, low = (f"CAST(('0x' || substr(md5({col}), {start}, 8)) AS BIGINT)" for start in (1, 9))
+    return f"(({high} << 31) | ({low} & 2147483647))"
 
 
 _FACT = f"""WITH {_MASTERS}, {_SALES_HISTORY.strip()},

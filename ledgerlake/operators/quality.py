@@ -139,10 +139,7 @@ def tag_rows(
     rules = tuple(rules if rules is not None else spec.rules)
     raw_columns = list(raw.columns)
     partition = [RUN, spec.key] if per_run else [spec.key]
-    # Ordinary keys are hash-partitioned by the business key: the rank window
-    # (by run and key) and the later history aggregation by key reuse that
-    # one shuffle. Hot keys take the distributed path instead.
-    df = duplicate_rank(raw, partition, rank_order(spec, raw_columns), spec.rank_column, cluster_by=spec.key)
+    df = duplicate_rank(raw, partition, rank_order(spec, raw_columns), spec.rank_column)
     df = df.withColumns(typed_columns(spec))
     if any(r.kind == "fk" for r in rules):
         if masters is None:

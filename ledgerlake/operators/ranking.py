@@ -107,25 +107,18 @@ def duplicate_rank(
     split_hot_groups: bool = True,
     hot_rows: int | None = None,
     sample_fraction: float | None = None,
-    cluster_by: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each group of ``partition_columns``,
     ordered by ``order_columns`` descending with NULLs last.
 
     NULL keys form one group. Rows equal in every order column take
-    consecutive ranks in an arbitrary order. With ``cluster_by`` (a column of
-    ``partition_columns``) the ordinary rows are hash-partitioned by it, so a
-    later aggregation by that column reuses the window's shuffle; hot groups
-    are never hash-partitioned.
+    consecutive ranks in an arbitrary order. Rows are spread by all of
+    ``partition_columns``, so blank keys of many runs go to many tasks; hot
+    groups are never hash-partitioned.
     """
-
-    def ordinary(rows: DataFrame) -> DataFrame:
-        rows = rows.repartition(F.col(cluster_by)) if cluster_by else rows
-        return window_rank(rows, partition_columns, order_columns, out)
-
     hot = hot_groups(df, partition_columns, hot_rows, sample_fraction) if split_hot_groups else []
     if not hot:
-        return ordinary(df)
+        return window_rank(df, partition_columns, order_columns, out)
     spark = df.sparkSession
     schema = df.select(*partition_columns).schema
     hot_df = F.broadcast(spark.createDataFrame(hot, schema).withColumn("_hot", F.lit(True)))
@@ -135,7 +128,7 @@ def duplicate_rank(
         cond = term if cond is None else cond & term
     marked = df.join(hot_df, cond, "left").select(*[df[c] for c in df.columns], F.coalesce(hot_df["_hot"], F.lit(False)).alias("_hot"))
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cold = ordinary(marked.where(~F.col("_hot")).drop("_hot"))
+    cold = window_rank(marked.where(~F.col("_hot")).drop("_hot"), partition_columns, order_columns, out)
     heavy = distributed_rank(marked.where(F.col("_hot")).drop("_hot"), partition_columns, order_columns, out, slices)
     return cold.unionByName(heavy)
 
