@@ -18,7 +18,7 @@ from ledgerlake.streaming.sources import stream_table
 
 def _order_stream(spark: SparkSession, root: str) -> OrderStreamStore:
     store = OrderStreamStore(spark, scratch_path(spark, "order-stream"))
-    query = run_order_stream(stream_table(spark, root, "sales_raw", max_files_per_trigger=1), store)
+    query = run_order_stream(stream_table(spark, root, "sales_raw"), store)
     query.awaitTermination()
     return store
 
@@ -37,6 +37,6 @@ def raw_load_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-file loader outcome after streaming every landing file."""
     store = LoaderStreamStore(spark, scratch_path(spark, "loader-stream"))
     tables = Tables(spark, root)
-    query = run_loader_stream(stream_table(spark, root, "landing_files", max_files_per_trigger=1), tables.processed_files, store)
+    query = run_loader_stream(stream_table(spark, root, "landing_files"), tables.processed_files, store)
     query.awaitTermination()
     return store.outcome_table()

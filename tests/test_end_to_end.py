@@ -97,6 +97,24 @@ def test_order_stream_restart_matches_batch(spark, sf0001):
     assert _rows(store.daily_totals()) == _rows(daily)
 
 
+def test_small_sales_files_share_a_micro_batch(spark, sf0001):
+    from ledgerlake.sources.fs import list_names
+    from ledgerlake.streaming.sources import stream_table
+
+    src = tempfile.mkdtemp(prefix="sales-files-")
+    raw = spark.read.parquet(os.path.join(sf0001, "sales_raw.parquet"))
+    raw.repartition(6).write.parquet(os.path.join(src, "sales_raw.parquet"))
+    together, apart = [OrderStreamStore(spark, tempfile.mkdtemp(prefix="order-stream-")) for _ in range(2)]
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    run_order_stream(stream_table(spark, src, "sales_raw"), together).awaitTermination()
+    run_order_stream(stream_table(spark, src, "sales_raw", max_bytes_per_trigger=1), apart).awaitTermination()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+    epochs = [len([n for n in list_names(spark, s.versions) if n.startswith("epoch=")]) for s in (together, apart)]
+    assert epochs == [1, 6]
+    assert _rows(together.latest_versions()) == _rows(apart.latest_versions())
+    assert _rows(together.daily_totals()) == _rows(apart.daily_totals())
+
+
 def test_nightly_run_end_to_end_and_rerun(spark, sf0001):
     warehouse = tempfile.mkdtemp(prefix="warehouse-")
     run_ts = dt.datetime(2026, 5, 1, 2, 0)
