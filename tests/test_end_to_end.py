@@ -115,6 +115,21 @@ def test_small_sales_files_share_a_micro_batch(spark, sf0001):
     assert _rows(together.daily_totals()) == _rows(apart.daily_totals())
 
 
+def test_landing_table_in_many_files_is_one_loader_pass(spark, sf0001):
+    from ledgerlake.sources.fs import list_names
+    from ledgerlake.streaming.loader import LoaderStreamStore, run_loader_stream
+    from ledgerlake.streaming.sources import stream_table
+
+    src = tempfile.mkdtemp(prefix="landing-parts-")
+    landing = spark.read.parquet(os.path.join(sf0001, "landing_files.parquet"))
+    landing.repartition(4).write.parquet(os.path.join(src, "landing_files.parquet"))
+    store = LoaderStreamStore(spark, tempfile.mkdtemp(prefix="loader-stream-"))
+    processed = spark.read.parquet(os.path.join(sf0001, "processed_files.parquet"))
+    run_loader_stream(stream_table(spark, src, "landing_files"), processed, store).awaitTermination()
+    assert [n for n in list_names(spark, store.outcomes) if n.startswith("epoch=")] == ["epoch=0"]
+    assert store.outcome_table().count() == landing.count()
+
+
 def test_nightly_run_end_to_end_and_rerun(spark, sf0001):
     warehouse = tempfile.mkdtemp(prefix="warehouse-")
     run_ts = dt.datetime(2026, 5, 1, 2, 0)
