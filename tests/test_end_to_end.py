@@ -130,6 +130,22 @@ def test_landing_table_in_many_files_is_one_loader_pass(spark, sf0001):
     assert store.outcome_table().count() == landing.count()
 
 
+def test_independent_jobs_run_at_the_same_time(spark):
+    import threading
+
+    from ledgerlake.session import at_once
+
+    both = threading.Barrier(2, timeout=60)
+
+    def count(n):
+        both.wait()
+        return spark.range(n).count()
+
+    assert at_once(spark, [lambda: count(3), lambda: count(5)]) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        at_once(spark, [lambda: 1, lambda: 1 // 0])
+
+
 def test_nightly_run_end_to_end_and_rerun(spark, sf0001):
     warehouse = tempfile.mkdtemp(prefix="warehouse-")
     run_ts = dt.datetime(2026, 5, 1, 2, 0)
