@@ -289,6 +289,21 @@ def test_landing_folder_round_trip(spark):
     assert sizes == {name: len(t.encode()) for name, t in files.items()}
 
 
+def test_line_numbers_skip_empty_lines_but_keep_an_empty_first_one(spark):
+    import os
+    import tempfile
+
+    from ledgerlake.sources import landing as L
+
+    folder = tempfile.mkdtemp(prefix="landing-gaps-")
+    # Made-up files: one starts with an empty line, both have empty lines inside.
+    for name, text_ in {"a.csv": "\na\n\nb\n", "b.csv": "h\n\n\nx\r\n\r\ny"}.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text_)
+    got = {(r["file_uri"][-5:], r["line_no"], r["text"]) for r in L.read_landing_lines(spark, folder).collect()}
+    assert got == {("a.csv", 1, ""), ("a.csv", 2, "a"), ("a.csv", 3, "b"), ("b.csv", 1, "h"), ("b.csv", 2, "x"), ("b.csv", 3, "y")}
+
+
 def test_line_reader_matches_whole_file_parse(spark):
     import os
     import tempfile
