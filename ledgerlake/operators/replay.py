@@ -12,39 +12,43 @@ from ledgerlake.operators.quality import RUN
 from ledgerlake.specs import ENTITIES, SOURCES
 
 
+# What the fact asks of an order's current history row.
+FACT_INPUTS = ("customer_id", "product_id", "store_id", "quantity", "sale_amount", "sale_date")
+
+
 def silent_drops(wh) -> DataFrame:
     """Sales rows that pass every rule yet are not in the fact, with the stage
     that dropped them: the history filter, a newer version of the order, the
-    fact filter, or a missing dimension row; the first that applies wins."""
-    clean = hist.with_sales_prices(wh.tagged("sales")).where(F.col("dq_reason") == "")
+    fact filter, or a missing dimension row; the first that applies wins.
+
+    The rows of an order are ranked, and compared with the one that history keeps, where
+    they are: they are shuffled once.
+    """
+    clean = hist.with_history_order(hist.with_sales_prices(wh.history_input("sales")).where(F.col("dq_reason") == ""), "sales")
     clean = clean.withColumn("_admitted", hist.admission_filter("sales"))
-    current = wh.history("sales")
-    fact_ok = star.fact_admission(current).select("order_id", F.lit(True).alias("_fact_ok"))
-    in_fact = wh.fact.select("order_id", F.lit(True).alias("_in_fact"))
-    cur = current.select(
-        "order_id",
-        F.col("batch_id").alias("_h_batch"),
-        F.col("load_timestamp").alias("_h_ts"),
-        F.col("source_file_name").alias("_h_file"),
-    )
-    joined = (
-        clean.select("order_id", "batch_id", "load_timestamp", "source_file_name", "_admitted")
-        .join(cur, ["order_id"], "left")
-        .join(fact_ok, ["order_id"], "left")
-        .join(in_fact, ["order_id"], "left")
-    )
-    is_current = (
-        F.col("_h_batch").eqNullSafe(F.col("batch_id"))
-        & F.col("_h_ts").eqNullSafe(F.col("load_timestamp"))
-        & F.col("_h_file").eqNullSafe(F.col("source_file_name"))
+    values = hist.history_values("sales")
+    kept = F.struct(*hist.LATEST_ORDER, *[values[c].alias(c) for c in FACT_INPUTS])
+    current = F.max(F.when(F.col("_admitted"), kept)).over(Window.partitionBy("order_id"))
+    rows = clean.withColumn("_current", current)
+    is_current = F.lit(True)
+    for c in ("batch_id", "load_timestamp", "source_file_name"):
+        is_current = is_current & F.col(f"_current.{c}").eqNullSafe(F.col(c))
+    rows = rows.select(
+        "order_id", "batch_id", "load_timestamp", "_admitted", is_current.alias("_is_current"), *[f"_current.{c}" for c in FACT_INPUTS]
     )
     stage = (
         F.when(~F.col("_admitted"), F.lit("HISTORY_FILTER"))
-        .when(~is_current, F.lit("SUPERSEDED"))
-        .when(F.col("_fact_ok").isNull(), F.lit("FACT_FILTER"))
-        .when(F.col("_in_fact").isNull(), F.lit("DIMENSION_MISSING"))
+        .when(~F.col("_is_current"), F.lit("SUPERSEDED"))
+        .when(~star.may_enter_fact(), F.lit("FACT_FILTER"))
     )
-    return joined.select("order_id", "batch_id", "load_timestamp", stage.alias("stage")).where(F.col("stage").isNotNull())
+    rows = rows.select("order_id", "batch_id", "load_timestamp", "customer_id", "product_id", "store_id", stage.alias("stage"))
+    matched = F.lit(True)
+    for entity, dim in wh.dims.items():
+        key = ENTITIES[entity].key
+        rows = rows.join(dim.select(key, F.lit(True).alias(f"_in_{entity}")), [key], "left")
+        matched = matched & F.col(f"_in_{entity}").isNotNull()
+    stage = F.coalesce("stage", F.when(~matched, F.lit("DIMENSION_MISSING")))
+    return rows.select("order_id", "batch_id", "load_timestamp", stage.alias("stage")).where(F.col("stage").isNotNull())
 
 
 def run_order(wh) -> DataFrame:

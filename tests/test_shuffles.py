@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerlake.jobs.context import Warehouse
+from ledgerlake.operators.replay import silent_drops
 from ledgerlake.sources.tables import table_path
 from ledgerlake.specs import ENTITIES
 
@@ -44,3 +45,11 @@ def test_history_and_fact_shuffle_sales_once(made):
     assert shuffles_by(made.fact, "order_id") == 1
     assert {r["order_id"]: r["batch_id"] for r in made.history("sales").collect()} == {"O1": "b1", "O3": "b0", "O4": "b0"}
     assert {r["order_id"] for r in made.fact.collect()} == {"O1", "O4"}
+
+
+def test_silent_drops_shuffle_sales_once(made):
+    drops = silent_drops(made)
+    assert shuffles_by(drops, "order_id") == 1
+    assert sorted((r["order_id"], r["batch_id"], r["stage"]) for r in drops.collect()) == [
+        ("O1", "b0", "SUPERSEDED"), ("O2", "b0", "HISTORY_FILTER"), ("O3", "b0", "DIMENSION_MISSING"), ("O4", "b1", "HISTORY_FILTER"),
+    ]
