@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.jobs.context import Warehouse
 from ledgerlake.operators import reports
 from ledgerlake.operators.quality import RUN
-from ledgerlake.plans.refresh import HISTORY_TABLES, STAR_TABLES, StoredWarehouse
+from ledgerlake.plans.refresh import HISTORY_TABLES, STAR_TABLES, StoredWarehouse, changed_groups
 from ledgerlake.plans.snapshots import restore_snapshots, take_snapshots
 from ledgerlake.session import scratch_path
 from ledgerlake.sources.tables import ChosenRows, Tables
@@ -69,12 +69,15 @@ def rollup_refresh(spark: SparkSession, root: str) -> DataFrame:
     run.stored.store_rollups("before")
     versions = {name: run.stored.table(name).current_version() for name in reports.ROLLUPS}
     history = run.stored.merge_run(run.all_rows, run.in_run, "delta")
-    run.stored.refresh_rollups(run.stored.refresh_star(history, "delta", run.at)["fact_sales"], "delta")
+    fact_changes = run.stored.refresh_star(history, "delta", run.at)["fact_sales"]
+    run.stored.refresh_rollups(fact_changes, "delta")
     reported = []
     for name, before in versions.items():
         table = run.stored.table(name)
         parts = table.changed_parts(before, table.current_version())
-        old, new = table.read(before, parts), table.read(parts=parts)
+        # Only groups with a changed sale can differ.
+        groups = run.stored.noted(changed_groups(fact_changes, name))
+        old, new = (df.join(groups, groups.columns, "left_semi") for df in (table.read(before, parts), table.read(parts=parts)))
         changed = old.exceptAll(new).unionByName(new.exceptAll(old)).select("sale_date").distinct().withColumn("_changed", F.lit(True))
         totals = table.read().groupBy("sale_date").agg(
             F.count(F.lit(1)).alias("rollup_rows"),

@@ -5,7 +5,10 @@ import datetime as dt
 import pytest
 
 from ledgerlake.jobs.context import Warehouse
+from ledgerlake.operators.joins import is_broadcast, with_known_key
 from ledgerlake.operators.replay import silent_drops
+from ledgerlake.plans.refresh import changed_groups
+from ledgerlake.plans.tables import VersionedTable
 from ledgerlake.sources.tables import table_path
 from ledgerlake.specs import ENTITIES
 
@@ -53,3 +56,41 @@ def test_silent_drops_shuffle_sales_once(made):
     assert sorted((r["order_id"], r["batch_id"], r["stage"]) for r in drops.collect()) == [
         ("O1", "b0", "SUPERSEDED"), ("O2", "b0", "HISTORY_FILTER"), ("O3", "b0", "DIMENSION_MISSING"), ("O4", "b1", "HISTORY_FILTER"),
     ]
+
+
+def test_versions_differ_by_the_changes_a_merge_listed(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "made")
+    schema = "k string, day date, n int"
+    day = dt.date(2026, 1, 1)
+    first = table.write(spark.createDataFrame([("a", day, 1), ("b", day, 2)], schema), "first", "day")
+    fresh = spark.createDataFrame([("b", day, 3), ("c", day, 4)], schema)
+    table.merge("k", fresh.select("k"), fresh, "second")
+    for old, new, side in ((first, table.current_version(), "new"), (table.current_version(), first, "old")):
+        found = table.difference("k", old, new)
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {r["key_value"]: r[side]["n"] for r in found.collect()} == {"b": 3, "c": 4}
+    assert sorted(r["n"] for r in table.read().collect()) == [1, 3, 4]
+
+
+def test_checked_rows_stay_in_place_beside_many_known_keys(spark, tmp_path):
+    spark.range(20000).selectExpr("concat('C', id) as customer_id").write.parquet(str(tmp_path / "known"))
+    known = spark.read.parquet(str(tmp_path / "known"))
+    rows = spark.createDataFrame([("O1", "C1"), ("O2", "gone"), ("O3", None), ("O4", "C7")], "order_id string, customer_id string")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")
+    try:
+        assert not is_broadcast(known)
+        found = with_known_key(rows, known, "customer_id")
+        assert shuffles_by(found, "customer_id") == 0
+        assert sorted(r["order_id"] for r in found.collect()) == ["O1", "O4"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_a_moved_sale_changes_the_rollup_groups_of_both_dates(spark):
+    row = "struct<sale_date: date, customer_id: string>"
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    changes = spark.createDataFrame(
+        [("O1", (days[0], "C1"), (days[1], "C1")), ("O2", None, (days[1], "C1")), ("O3", (days[2], "C2"), None)], f"key_value string, old {row}, new {row}"
+    )
+    assert sorted(tuple(r) for r in changed_groups(changes, "mv_daily_customer").collect()) == [(days[0], "C1"), (days[1], "C1"), (days[2], "C2")]
