@@ -50,6 +50,14 @@ def test_history_and_fact_shuffle_sales_once(made):
     assert {r["order_id"] for r in made.fact.collect()} == {"O1", "O4"}
 
 
+def test_fact_takes_surrogate_keys_from_its_dimensions(made):
+    columns = made.fact._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert "md5(cast(order_id#" in columns and "md5(cast(customer_id#" not in columns
+    keys = {e: {r[0] for r in dim.select(dim.columns[0]).collect()} for e, dim in made.dims.items()}
+    for row in made.fact.collect():
+        assert row["customer_sk"] in keys["customers"] and row["product_sk"] in keys["products"] and row["store_sk"] in keys["stores"]
+
+
 def test_silent_drops_shuffle_sales_once(made):
     drops = silent_drops(made)
     assert shuffles_by(drops, "order_id") == 1

@@ -31,6 +31,19 @@ def test_parsers(spark):
     assert got == [Decimal("1.5"), Decimal("12.3"), None, None, Decimal("0"), None]
 
 
+def test_values_are_parsed_without_trimming_them_first(spark):
+    rows = [(around + value + around[::-1],) for value in ("2024-1-2", "-12", "1.50", "card") for around in ("", " ", "\t\n", "\x0b\r", "\x01")]
+    parsed = [text.parse_date("s"), text.parse_int("s"), text.parse_decimal("s")]
+    df = spark.createDataFrame(rows, "s string").select("s", *parsed)
+    assert "trim(" not in df._jdf.queryExecution().optimizedPlan().toString()
+    got = [tuple(None if v is None else str(v) for v in r[1:]) for r in df.collect()]
+    date, number, amount = ("2024-01-02", None, None), (None, "-12", "-12.000000000"), (None, None, "1.500000000")
+    nothing = (None, None, None)
+    assert got == [*[date] * 4, nothing, *[number] * 4, nothing, *[amount] * 4, nothing, *[nothing] * 5]
+    known = [r[0] for r in spark.createDataFrame(rows[-5:], "s string").select(text.in_domain("s", ["CARD"])).collect()]
+    assert known == [True] * 4 + [False]
+
+
 def test_blank_and_trim(spark):
     rows = [(None,), ("",), ("   ",), ("\t",), (" a ",)]
     got = [r[0] for r in spark.createDataFrame(rows, "s string").select(text.is_blank("s")).collect()]
