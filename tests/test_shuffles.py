@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerlake.jobs.context import Warehouse
+from ledgerlake.operators.baskets import also_bought
 from ledgerlake.operators.joins import is_broadcast, with_known_key
 from ledgerlake.operators.replay import silent_drops
 from ledgerlake.plans.refresh import changed_groups
@@ -95,6 +96,17 @@ def test_checked_rows_stay_in_place_beside_many_known_keys(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_product_pairs_are_counted_by_number(spark):
+    baskets = {"C1": "P1 P2 P10", "C2": "P1 P2 P10", "C3": "P1 P3", "C4": "P4"}
+    bought = spark.createDataFrame([(c, p) for c, ps in baskets.items() for p in ps.split()], "customer_id string, product_id string")
+    found = also_bought(bought, shown=2)
+    assert shuffles_by(found, "product_id") <= 2 and shuffles_by(found, "number") >= 1
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("P1", 1, "P10", 2, 3), ("P1", 2, "P2", 2, 3), ("P10", 1, "P1", 2, 2), ("P10", 2, "P2", 2, 2),
+        ("P2", 1, "P1", 2, 2), ("P2", 2, "P10", 2, 2), ("P3", 1, "P1", 1, 1),
+    ]
+
+
 def test_a_moved_sale_changes_the_rollup_groups_of_both_dates(spark):
     row = "struct<sale_date: date, customer_id: string>"
     days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
