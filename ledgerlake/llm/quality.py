@@ -243,7 +243,8 @@ def score_quality(
     ids = features.select("id", "place").distinct()
     sample = known.join(ids, "id").orderBy("place", "id").limit(max_labelled)
     found = features.join(F.broadcast(sample.select("id", "label")), "id").dropDuplicates(["id"]).orderBy("place", "id").collect()
-    pool = features.join(known, "id", "left_anti").select("place", "x")
+    # Every round of co-training reads the pool twice: written down, it is shuffled once for all of them.
+    pool = checkpointed(features.join(known, "id", "left_anti").select("place", "x"))
     model = co_train(_as_views([row["x"] for row in found]), np.array([row["label"] for row in found], "int64"), _surest_in(pool))
 
     @F.arrow_udf("double")

@@ -69,3 +69,15 @@ def test_odd_rows_and_missing_labels(spark):
     some = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(1, None), (None, 1), (7, 5)], "doc_id long, quality int")
     assert score_quality(table, some).count() == len(rows)
     assert score_quality(table.limit(0), some).count() == 0
+
+
+def test_rounds_read_a_pool_that_is_written_down(spark, monkeypatch):
+    """Made-up texts and labels: what the rounds look through is not joined anew each time."""
+    docs = spark.createDataFrame([(i, f"text {i}", "en", "web") for i in range(20)], "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, quality int")
+    pools = []
+    monkeypatch.setattr("ledgerlake.llm.quality._surest_in", lambda pool: pools.append(pool))
+    score_quality(docs, labels)
+    assert pools[0].count() == 12
+    plan = pools[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
