@@ -8,6 +8,7 @@ from ledgerlake.jobs.context import Warehouse
 from ledgerlake.operators.baskets import also_bought
 from ledgerlake.operators.joins import is_broadcast, with_known_key
 from ledgerlake.operators.replay import silent_drops
+from ledgerlake.plans.loader import rows_from_content
 from ledgerlake.plans.refresh import changed_groups
 from ledgerlake.plans.tables import VersionedTable
 from ledgerlake.sources.tables import table_path
@@ -107,6 +108,15 @@ def test_product_pairs_are_counted_by_number(spark):
     ]
 
 
+def test_landing_files_are_spread_before_parsing(spark):
+    header = ",".join(ENTITIES["stores"].business)
+    files = [(f"f{i}", "stores", f"{header}\nS{i},A,c,s,NORTH,2024-01-01,FULL\n") for i in range(40)]
+    landing = spark.createDataFrame(files, "file_uri string, entity string, content string").coalesce(1)
+    rows = rows_from_content(landing)(landing.select("file_uri", "entity"))
+    assert shuffles_by(rows, "file_uri") >= 1
+    assert sorted(r["fields"]["store_id"] for r in rows.collect()) == sorted(f"S{i}" for i in range(40))
+
+
 def test_a_moved_sale_changes_the_rollup_groups_of_both_dates(spark):
     row = "struct<sale_date: date, customer_id: string>"
     days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
