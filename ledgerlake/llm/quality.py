@@ -188,19 +188,28 @@ def _as_views(rows: pa.Array | list[bytes]) -> Views:
     return x[:, : VIEW_WIDTHS[0]], x[:, VIEW_WIDTHS[0] :]
 
 
+def certainties(pool: DataFrame, models: tuple[Logistic, Logistic]) -> DataFrame:
+    """How sure each view is of each label for the rows of `pool` (place, x): rows (place, kind, sure).
+
+    Kinds 0 and 1 are the log odds of labels 0 and 1 by the first view, 2 and 3 those by the second.
+    """
+
+    @F.arrow_udf("array<double>")
+    def certain(rows: pa.Array) -> pa.Array:
+        good = [model.logit(x) for model, x in zip(models, _as_views(rows))]
+        return pa.array(list(np.column_stack([-good[0], good[0], -good[1], good[1]])), pa.list_(pa.float64()))
+
+    # No array is empty. The plain form would check that first, and score every row twice for it,
+    # with two Python workers a task.
+    return pool.withColumn("certain", certain("x")).select("place", F.posexplode_outer("certain").alias("kind", "sure"))
+
+
 def _surest_in(pool: DataFrame):
     """The search of :func:`co_train` over all rows of `pool` (place, x), which holds their features."""
 
     def surest(models: tuple[Logistic, Logistic], counts: dict[int, int], least: float) -> Taught:
-        @F.arrow_udf("array<double>")
-        def certain(rows: pa.Array) -> pa.Array:
-            """Log odds of labels 0 and 1 by the first view, then by the second."""
-            good = [model.logit(x) for model, x in zip(models, _as_views(rows))]
-            return pa.array(list(np.column_stack([-good[0], good[0], -good[1], good[1]])), pa.list_(pa.float64()))
-
-        scored = pool.withColumn("certain", certain("x"))
         # Only numbers are ranked, and ranks above the count are dropped before the shuffle.
-        ranked = scored.select("place", F.posexplode("certain").alias("kind", "sure")).where(F.col("sure") >= np.log(least / (1 - least)))
+        ranked = certainties(pool, models).where(F.col("sure") >= np.log(least / (1 - least)))
         rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("sure"), "place"))
         allowed = F.when(F.col("kind") % 2 == 0, counts[0]).otherwise(counts[1])
         chosen = ranked.withColumn("rank", rank).where(F.col("rank") <= max(counts.values())).where(F.col("rank") <= allowed)

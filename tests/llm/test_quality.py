@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.quality import VIEW_WIDTHS, Logistic, _surest_in, co_train, score_quality
+from ledgerlake.llm.quality import VIEW_WIDTHS, Logistic, _surest_in, certainties, co_train, score_quality
 
 
 def test_views_teach_each_other():
@@ -81,3 +81,12 @@ def test_rounds_read_a_pool_that_is_written_down(spark, monkeypatch):
     assert pools[0].count() == 12
     plan = pools[0]._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_each_round_scores_a_row_once(spark):
+    """A second scoring in the same task would also double the Python workers and their memory."""
+    models = tuple(Logistic(np.zeros(width - 1), np.ones(width - 1), np.ones(width)) for width in VIEW_WIDTHS)
+    rows = [(i, bytes(np.full(sum(VIEW_WIDTHS), i, "float16").tobytes())) for i in range(3)]
+    found = certainties(spark.createDataFrame(rows, "place long, x binary"), models)
+    assert found.count() == 12
+    assert found.where("sure > 0")._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
