@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import keys, masking, numeric, text
-from ledgerlake.operators import intake, quality, ranking, thresholds
+from ledgerlake.operators import history, intake, quality, ranking, thresholds
 from ledgerlake.operators.upsert import upsert
 from ledgerlake.plans import loader
 from ledgerlake.sources import landing as L
@@ -520,3 +520,12 @@ def test_text_after_a_closing_quote_belongs_to_the_field(spark):
     fields = F.transform(L.split_fields(F.col("line")), L.unquote)
     found = spark.createDataFrame([(line,) for line in written], "line string").select(fields).collect()
     assert [row[0] for row in found] == [[value or None for value in next(csv.reader([line]))] for line in written]
+
+
+def test_only_rows_that_may_tie_have_a_fingerprint(spark):
+    """Made-up rows: a NULL and an empty run id are two runs that sort alike; any other run is told by its id."""
+    rows = [(f"S{i}", run) for i, run in enumerate(["run-1", None, "", "run-2"])]
+    stores = align_raw(spark.createDataFrame(rows, "store_id string, pipeline_run_id string"), STORES)
+    found = {r["store_id"]: r["_row_key"] for r in history.with_history_order(stores, "stores").collect()}
+    assert found["S0"] is None and found["S3"] is None
+    assert len({found["S1"], found["S2"]} - {None}) == 2
