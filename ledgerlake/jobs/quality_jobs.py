@@ -6,6 +6,8 @@ returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ledgerlake.operators import quality, thresholds
 from ledgerlake.operators.quality import RUN
 from ledgerlake.operators.ranking import duplicate_rank
 from ledgerlake.plans.quality_store import store_quality, stored_counts
-from ledgerlake.session import scratch_path
+from ledgerlake.session import at_once, scratch_path
 from ledgerlake.specs import CUSTOMERS, ENTITIES, PRODUCTS, SALES, SALES_LEGACY_RULES, SOURCES
 
 
@@ -251,8 +253,11 @@ def dq_summaries(wh: Warehouse) -> DataFrame:
 def quality_store(spark: SparkSession, root: str) -> DataFrame:
     """Check every run of all four sources, store the results, and report what is stored."""
     wh, path = Warehouse(spark, root), scratch_path(spark, "quality")
-    for source in SOURCES:
+
+    def store(source: str) -> None:
         store_quality(spark, path, source, wh.tagged(source), wh.tables.dq_rule_thresholds)
+
+    at_once(spark, [partial(store, source) for source in SOURCES])
     return stored_counts(spark, path, SOURCES)
 
 

@@ -1,6 +1,7 @@
 """Gated runs by load date, and the stored quality results that the gate reads."""
 
 import datetime as dt
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ledgerlake.jobs.context import Warehouse
 from ledgerlake.operators.quality import RUN
 from ledgerlake.plans.quality_store import RunSlices, store_quality
 from ledgerlake.plans.run import after_all_loads, run_backlog
+from ledgerlake.session import at_once
 from ledgerlake.sources.tables import Tables
 
 HEADERS = {
@@ -87,3 +89,15 @@ def test_stored_counts_follow_the_results(spark, request, scale):
     assert all(found[run, "sales", "quarantine"] == wrong.get(run, 0) for run in runs["sales"])
     assert all(found[run, "products", "dq_validation_results"] == 14 and found[run, "products", "dq_summary"] == 1 for run in runs["products"])
     assert all(found[run, e, "dq_batch_summary"] == 1 for e in runs for run in runs[e])
+
+
+def test_sources_stored_at_the_same_time_keep_their_own_results(spark, tmp_path):
+    """Made-up results: four sources share a table, and none waits for or removes what another writes."""
+    table = RunSlices(spark, str(tmp_path), "results")
+    runs = spark.createDataFrame([("r1",), (None,)], f"{RUN} string")
+    sources = ("customers", "products", "stores", "sales")
+    rows = {e: spark.createDataFrame([("r1", i) for i in range(n)], f"{RUN} string, n int") for n, e in enumerate(sources, start=1)}
+    at_once(spark, [partial(table.replace, rows[e], runs, e) for e in sources])
+    held = {(r["source_name"], r[RUN]): r["row_count"] for r in table.counts().collect()}
+    assert held == {(e, run): n if run else 0 for n, e in enumerate(sources, start=1) for run in ("r1", None)}
+    assert {(r["source_name"], r["row_count"]) for r in table.counts("stores").collect()} == {("stores", 3), ("stores", 0)}
